@@ -51,7 +51,7 @@ def _price_decimal(text: Column) -> Column:
         .otherwise(F.lit(None).cast(_DEC))
     )
     return (
-        F.when(t.isNull() | t.rlike("^ *$"), F.lit(None).cast(_DEC))
+        F.when(t.isNull() | t.rlike(r"^ *\z"), F.lit(None).cast(_DEC))
         .when(total != 0, total)
         .otherwise(fallback)
     )
@@ -93,14 +93,14 @@ def parse_post_date(text: Column | str) -> Column:
     """Day/month/year text ('5/3/2024' or '05/03/2024') to a date; anything else NULL."""
     t = _col(text)
     return F.when(
-        t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(t, "d/M/yyyy")
+        t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(t, "d/M/yyyy")
     )
 
 
 def year_from_text(text: Column | str) -> Column:
     """Year text of at most nine ASCII digits as an int, else NULL."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]{1,9}$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]{1,9}\z"), t.try_cast("int"))
 
 
 def business_key(*parts: Column | str) -> Column:

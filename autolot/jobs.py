@@ -433,3 +433,230 @@ def load_staging_from_csv(spark: SparkSession, root: str) -> DataFrame:
     raw = ordered.select("batch_id", "source_seq", *RAW_COLUMNS)
     out = new_work_dir(spark, "load-staging-csv")
     return L.load_staging(spark, raw, _staging(spark, root), out)
+
+
+# --------------------------------------------------------------- run log
+
+from autolot.operators import runlog as RL  # noqa: E402
+
+
+def _events(spark, root):
+    return read_table(spark, root, "run_events")
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per step execution folded from the run events."""
+    return RL.run_log(_events(spark, root))
+
+
+def run_status(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each run succeeded: all four steps ended in success."""
+    ev = _events(spark, root)
+    return RL.run_status(RL.run_log(ev), ev)
+
+
+def stale_running_steps(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Steps stuck in RUNNING or that ran over the one-hour timeout (now: latest event time)."""
+    ev = _events(spark, root)
+    if now is None:
+        now = ev.agg(F.max("event_time").alias("m")).first()["m"]
+    return RL.stale_running_steps(RL.run_log(ev), now)
+
+
+def step_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Executions, failures and durations per pipeline step."""
+    return RL.step_duration_stats(RL.run_log(_events(spark, root)))
+
+
+def batch_gap_report(spark: SparkSession, root: str, first_day: str = "2024-01-01", last_day: str = "2024-06-30") -> DataFrame:
+    """For each day of the crawl span: raw rows, runs and successful runs (zeros for empty days)."""
+    days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("d"))
+    days = days.select(F.date_format("d", "yyyyMMdd").cast("long").alias("batch_id"))
+    raw = R.drop_copies(_raw(spark, root).select("batch_id", "source_seq")).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("raw_rows"))
+    ev = _events(spark, root)
+    st = RL.run_status(RL.run_log(ev), ev).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("succeeded"), 1)).alias("succeeded_runs"))
+    out = days.join(raw, "batch_id", "left").join(st, "batch_id", "left")
+    return out.select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                    for c in ("raw_rows", "runs", "succeeded_runs")])
+
+
+# --------------------------------------------------------------- reports
+
+from autolot.operators import reports as RP  # noqa: E402
+
+
+def _good(spark, root):
+    return L.good_of(L.tag_raw(_raw(spark, root)))
+
+
+def raw_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, missing-value tokens, blanks and over-long values per batch and raw column."""
+    return RP.raw_quality_profile(_raw(spark, root))
+
+
+def listing_sighting_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last crawl day, days seen and sightings of every link."""
+    return RP.listing_sighting_span(_raw(spark, root))
+
+
+def daily_new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Links sighted, first seen and last seen per crawl day."""
+    return RP.daily_new_listings(_raw(spark, root), _staging(spark, root))
+
+
+def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed after their crawl day ended, and the largest delay, per day."""
+    return RP.late_rows_report(_raw(spark, root))
+
+
+def link_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Links that a case-insensitive or 700-character unique key would wrongly merge."""
+    links = _raw(spark, root).select("link").unionByName(_staging(spark, root).select("link"))
+    return RP.link_case_collisions(links)
+
+
+def location_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of each location and the group they fall in under accent- and case-insensitive comparison."""
+    return RP.location_variants(_conformed(spark, root))
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every asking-price change of a listing between consecutive priced sightings."""
+    return RP.price_history(_good(spark, root))
+
+
+def views_growth(spark: SparkSession, root: str) -> DataFrame:
+    """View increase and views per day between consecutive sightings of each listing."""
+    return RP.views_growth(_good(spark, root))
+
+
+def monthly_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Average asking price per model group, year and month of crawl."""
+    return RP.monthly_price_trend(_good(spark, root))
+
+
+def seller_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Listings, priced listings, price range and market share of each seller in the final staging."""
+    st = final_staging(spark, root)
+    return RP.seller_inventory(st, st.count())
+
+
+def price_median_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median asking price per model group and year over the final staging."""
+    return RP.price_median_by_model(final_staging(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Listings priced more than five median absolute deviations from their model group's median."""
+    return RP.price_outliers(final_staging(spark, root))
+
+
+def repost_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Links that look like the same car reposted by the same seller."""
+    return RP.repost_candidates(final_staging(spark, root))
+
+
+def approx_distinct_links_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct links per crawl day (HyperLogLog++, 1% standard error)."""
+    return RP.approx_distinct_links_per_day(_raw(spark, root))
+
+
+def approx_price_quantiles_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile asking price per model group, from a quantile sketch."""
+    return RP.approx_price_quantiles(final_staging(spark, root))
+
+
+def approx_top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 sellers with the most raw sightings."""
+    return RP.top_sellers(_conformed(spark, root))
+
+
+# ------------------------------------------------------- replay results
+
+
+def _replayed(spark: SparkSession, root: str) -> str:
+    out, rep = _replay(spark, root)
+    return out
+
+
+def current_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest fact snapshot after replaying every batch, with model, year and location."""
+    out = _replayed(spark, root)
+    fact = store.read_batches(spark, out, "fact")
+    last = fact.agg(F.max("batch_id").alias("m")).first()["m"]
+    dims = L.current_dims(spark, out)
+    star = W.join_star(fact.filter(F.col("batch_id") == last), dims["dim_model"], dims["dim_location"])
+    return star.select("link", "model", "year", "location", "price", "km", "views", "posted_date")
+
+
+def fact_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Listings added or changed in each fact snapshot against the one before it."""
+    from pyspark.sql import Window
+    out = _replayed(spark, root)
+    fact = store.read_batches(spark, out, "fact")
+    cols = ["price", "km", "views", "posted_date", *DIM_FACT_KEY.values()]
+    w = Window.partitionBy("link").orderBy("batch_id")
+    b = L.batch_index(fact.select("batch_id"))
+    f = fact.join(F.broadcast(b), "batch_id")
+    f = f.withColumns({"_pidx": F.lag("idx").over(w), **{f"_p_{c}": F.lag(c).over(w) for c in cols}})
+    f = f.filter(F.col("idx") > 0)
+    added = F.col("_pidx").isNull() | (F.col("_pidx") != F.col("idx") - 1)
+    changed = None
+    for c in cols:
+        d = ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+        changed = d if changed is None else (changed | d)
+    return f.filter(added | changed).select(
+        "batch_id", "link", F.when(added, F.lit("added")).otherwise(F.lit("changed")).alias("change"))
+
+
+def dimension_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Model-dimension attributes each batch overwrote during the replay."""
+    out = _replayed(spark, root)
+    v = store.read_batches(spark, out, "dim_versions/dim_model")
+    return v.filter(~F.col("is_new") & (F.size("changed") > 0)).select("business_key", "batch_id", "changed")
+
+
+def _stored_counts(spark: SparkSession, out: str) -> DataFrame:
+    tables = {
+        "staging": store.read_batches(spark, out, "staging"),
+        "rejects": store.read_batches(spark, out, "rejects"),
+        "fact": store.read_batches(spark, out, "fact"),
+    }
+    last = store.last_completed(spark, out)
+    tables["staging"] = tables["staging"].filter(F.col("batch_id") == last)
+    tables.update(L.current_dims(spark, out))
+    tables.update(L.published_marts(spark, out))
+    parts = [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))
+             for n, df in tables.items()]
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
+
+
+def retry_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every stored table after rerunning the last batch of a full replay."""
+    out = _replayed(spark, root)
+    L.refresh_marts(spark, out, version="v1")
+    last = store.last_completed(spark, out)
+    prev = L._previous_batch(spark, out, last)
+    L.replay_batches(spark, _raw(spark, root), _staging(spark, root), out, after=prev,
+                     first_day=last, last_day=last)
+    L.refresh_marts(spark, out, version="v2")
+    return _stored_counts(spark, out)
+
+
+def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A replay stopped part-way (half the days done, then mid-way through the next writes) and resumed."""
+    out = new_work_dir(spark, "resume")
+    raw, staging = _raw(spark, root), _staging(spark, root)
+    days = raw.select("batch_id").distinct()
+    mid = days.agg(F.percentile_approx("batch_id", 0.5).alias("m")).first()["m"]
+    L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, last_day=mid)
+    try:
+        L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, stop_before="fact")
+    except InterruptedError:
+        pass
+    return L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS)
