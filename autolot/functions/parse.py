@@ -6,7 +6,7 @@ arithmetic), so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot.schemas import GROUPING_COLLATION
@@ -170,3 +170,48 @@ def half_up_mean(total: Column, n: Column, scale: int = 2, precision: int = 18)
     den = n.cast(dec) * F.lit(2)
     units = ((num - F.pmod(num, den)) / den).cast(dec)
     return F.when(n > 0, (units / F.lit(f)).cast(f"decimal({precision},{scale})"))
+
+
+def with_parsed_measures(df: DataFrame) -> DataFrame:
+    """Adds price, posted_date, views, km and their overflow flags, parsing each text once.
+
+    The same rules as parse_price, parse_digits and parse_post_date, but laid
+    out as successive projections: every regular expression is evaluated once
+    per row and the range checks reuse its result, which keeps generated code
+    small instead of repeating the regex under each check.
+    """
+    t = "price_raw"
+    s1 = df.withColumns({
+        "_pb": F.regexp_extract(t, r"(?iu)([0-9]+) *t[ỷy]", 1),
+        "_pm": F.regexp_extract(t, r"(?i)([0-9]+) *tr", 1),
+        "_pa": F.regexp_replace(t, "[^0-9]", ""),
+        "_ka": F.regexp_replace("km_raw", "[^0-9]", ""),
+        "_va": F.regexp_replace("views_raw", "[^0-9]", ""),
+        "_blank": F.col(t).isNull() | F.col(t).rlike(r"^ *\z"),
+        "_tr": F.lower(t).contains("tr"),
+    })
+    s2 = s1.withColumns({
+        "_pbv": digits_value(F.col("_pb")), "_pmv": digits_value(F.col("_pm")),
+        "_pav": digits_value(F.col("_pa")), "_kv": digits_value(F.col("_ka")), "_vv": digits_value(F.col("_va")),
+    })
+    zero = F.lit(0).cast(_DEC)
+    total = (F.coalesce(F.col("_pbv"), zero) * F.lit(1_000_000_000)
+             + F.coalesce(F.col("_pmv"), zero) * F.lit(1_000_000)).cast(_DEC)
+    s3 = s2.withColumn("_tot", total)
+    fallback = (F.when(F.col("_pa") == "", zero)
+                .when(F.col("_tr"), (F.col("_pav") * F.lit(1_000_000)).cast(_DEC))
+                .otherwise(F.lit(None).cast(_DEC)))
+    s4 = s3.withColumn("_pd", F.when(F.col("_blank"), F.lit(None).cast(_DEC))
+                       .when(F.col("_tot") != 0, F.col("_tot")).otherwise(fallback))
+    lmax = F.lit(str(LONG_MAX)).cast(_DEC)
+    s5 = s4.withColumns({
+        "price": F.when(F.col("_pd") <= lmax, F.col("_pd").cast("long")),
+        "price_overflow": F.coalesce(F.col("_pd") > lmax, F.lit(False)),
+        "km": F.when(F.col("_kv") <= F.lit(INT_MAX), F.col("_kv").cast("int")),
+        "km_overflow": F.coalesce(F.col("_kv") > F.lit(INT_MAX), F.lit(False)),
+        "views": F.when(F.col("_vv") <= F.lit(INT_MAX), F.col("_vv").cast("int")),
+        "views_overflow": F.coalesce(F.col("_vv") > F.lit(INT_MAX), F.lit(False)),
+        "posted_date": parse_post_date("posted_raw"),
+    })
+    return s5.drop("_pb", "_pm", "_pa", "_ka", "_va", "_blank", "_tr", "_pbv", "_pmv", "_pav", "_kv", "_vv",
+                   "_tot", "_pd")

@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autolot.functions.parse import (
-    digits_overflow,
-    parse_post_date,
-    price_overflows,
-)
+from autolot.functions.parse import with_parsed_measures
 from autolot.schemas import LENGTH_LIMITS, MISSING_TOKENS, RAW_COLUMNS
 
 REJECT_REASONS = ["too_long", "overflow", "bad_date"]
@@ -45,15 +41,15 @@ def drop_copies(raw: DataFrame, keys: tuple[str, ...] = ("batch_id", "source_seq
 
 
 def reject_reason(df: DataFrame) -> Column:
-    """First failing reason of a conformed row: too_long, overflow, bad_date, else NULL."""
+    """First failing reason of a parsed conformed row (see with_reject_reason), else NULL."""
     too_long = None
     for c, limit in LENGTH_LIMITS.items():
         if limit is None:
             continue
         cond = F.coalesce(F.length(F.col(c)) > limit, F.lit(False))
         too_long = cond if too_long is None else (too_long | cond)
-    overflow = price_overflows("price_raw") | digits_overflow("km_raw") | digits_overflow("views_raw")
-    bad_date = (F.col("posted_raw") != "") & parse_post_date("posted_raw").isNull()
+    overflow = F.col("price_overflow") | F.col("km_overflow") | F.col("views_overflow")
+    bad_date = (F.col("posted_raw") != "") & F.col("posted_date").isNull()
     return (
         F.when(too_long, F.lit("too_long"))
         .when(overflow, F.lit("overflow"))
@@ -61,8 +57,14 @@ def reject_reason(df: DataFrame) -> Column:
     )
 
 
+PARSED = ["price", "posted_date", "views", "km"]
+FLAGS = ["price_overflow", "km_overflow", "views_overflow"]
+
+
 def with_reject_reason(conformed: DataFrame) -> DataFrame:
-    return conformed.withColumn("reason", reject_reason(conformed))
+    """Conformed rows with parsed price, posted_date, views and km plus the reject reason."""
+    parsed = with_parsed_measures(conformed)
+    return parsed.withColumn("reason", reject_reason(parsed)).drop(*FLAGS)
 
 
 def split_rejects(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +74,7 @@ def split_rejects(conformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     once; callers that use both sides should persist or write the tagged rows.
     """
     tagged = with_reject_reason(conformed)
-    good = tagged.filter(F.col("reason").isNull()).drop("reason")
+    good = tagged.filter(F.col("reason").isNull()).drop("reason", *PARSED)
     rejects = tagged.filter(F.col("reason").isNotNull()).select("batch_id", "source_seq", "link", "reason")
     return good, rejects
 

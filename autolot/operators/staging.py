@@ -42,15 +42,17 @@ def load_time_fn(load_ts) -> LoadTime:
 
 
 def staging_values(win: DataFrame, load_ts: LoadTime) -> DataFrame:
-    """Parsed staging columns of winning conformed raw rows (keeps batch_id, first_*)."""
+    """Staging columns of winning conformed raw rows (keeps batch_id, first_*).
+
+    Uses the parsed values carried from the reject check when present.
+    """
     extra = [c for c in ("listing_id", "first_batch", "first_seq") if c in win.columns]
     return win.select(
         "batch_id", *extra,
         *[F.col(c) for c in STAGING_TEXT],
-        parse_price("price_raw").alias("price"),
-        parse_post_date("posted_raw").alias("posted_date"),
-        parse_digits("views_raw").alias("views"),
-        parse_digits("km_raw").alias("km"),
+        *[(F.col(c) if c in win.columns else fn(src)).alias(c) for c, fn, src in (
+            ("price", parse_price, "price_raw"), ("posted_date", parse_post_date, "posted_raw"),
+            ("views", parse_digits, "views_raw"), ("km", parse_digits, "km_raw"))],
         load_ts(F.col("batch_id")).alias("updated_at"),
     )
 

@@ -53,6 +53,7 @@ def rejects_of(tagged: DataFrame) -> DataFrame:
 
 
 def good_of(tagged: DataFrame) -> DataFrame:
+    """Loadable rows, keeping the parsed price, posted_date, views and km."""
     return tagged.filter(F.col("reason").isNull()).drop("reason")
 
 
