@@ -660,3 +660,20 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     except InterruptedError:
         pass
     return L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The run log kept by a streaming fold of run events (checkpointed)."""
+    from autolot.sources.tables import table_path
+    from autolot.streaming.runlog import run_log_stream
+    return run_log_stream(spark, table_path(root, "run_events"), new_work_dir(spark, "stream-run-log"))
+
+
+def stream_sightings_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct links and top-link share per landing hour, from raw rows read as a stream."""
+    from autolot.sources.tables import table_path
+    from autolot.streaming.sightings import sightings_per_hour_stream
+    return sightings_per_hour_stream(spark, table_path(root, "raw_listings"), new_work_dir(spark, "stream-hourly"))
