@@ -677,3 +677,17 @@ def stream_sightings_per_hour(spark: SparkSession, root: str) -> DataFrame:
     from autolot.sources.tables import table_path
     from autolot.streaming.sightings import sightings_per_hour_stream
     return sightings_per_hour_stream(spark, table_path(root, "raw_listings"), new_work_dir(spark, "stream-hourly"))
+
+
+# -------------------------------------------------------------- daily run
+
+
+def run_daily_etl(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
+    """One day's run (default: the last day with list pages): extract, stage, warehouse, marts."""
+    from autolot.plans.daily import run_day, steps_frame
+    lp = _list_pages(spark, root)
+    if day is None:
+        day = lp.agg(F.max(F.to_date("fetched_at")).alias("d")).first()["d"]
+    out = new_work_dir(spark, "daily")
+    rows = run_day(spark, lp, _detail_pages(spark, root), _staging(spark, root), out, day)
+    return steps_frame(spark, rows)

@@ -11,26 +11,31 @@ def assign_dense_ids(
     order_cols: list[str],
     range_cols: list[Column],
     id_col: str,
-    start: Column | int = 0,
+    start: int = 0,
 ) -> DataFrame:
     """Number rows start+1, start+2, ... in `order_cols` order, with no gaps.
 
     A global row_number would pull every row into one task. Instead rows are
-    cut into ranges (`range_cols`, which must be non-decreasing in the order
-    and cut it into bounded pieces), ranges are counted, a running sum over the
-    small table of range counts gives each range its offset, and rows are
+    cut into ranges (`range_cols`, non-decreasing in the order, each range a
+    bounded piece), the rows of each range are counted, the running offsets
+    of the ranges are computed from that small table of counts, and rows are
     numbered within their range. `order_cols` must be unique per row.
-    `start` is a literal or a column of a one-row frame value already joined in.
     """
     rcols = [f"_r{i}" for i in range(len(range_cols))]
     ranged = df.select("*", *[c.alias(n) for c, n in zip(range_cols, rcols)])
-    counts = ranged.groupBy(*rcols).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*rcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*rcols, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    counts = ranged.groupBy(*rcols).agg(F.count(F.lit(1)).alias("_n")).orderBy(*rcols).collect()
+    offsets = []
+    running = start
+    for row in counts:
+        offsets.append((*[row[c] for c in rcols], running))
+        running += row["_n"]
+    if not offsets:
+        return df.withColumn(id_col, F.lit(None).cast("long")).limit(0)
+    schema = ranged.select(*rcols).schema.add("_off", "long")
+    off_df = df.sparkSession.createDataFrame(offsets, schema)
     within = Window.partitionBy(*rcols).orderBy(*order_cols)
-    start_col = F.lit(start) if isinstance(start, int) else start
     return (
-        ranged.join(offsets, rcols)
-        .withColumn(id_col, (start_col + F.col("_off") + F.row_number().over(within)).cast("long"))
+        ranged.join(F.broadcast(off_df), rcols)
+        .withColumn(id_col, (F.col("_off") + F.row_number().over(within)).cast("long"))
         .drop(*rcols, "_off")
     )

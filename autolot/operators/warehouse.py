@@ -116,13 +116,17 @@ def max_key(df: DataFrame, col: str) -> int:
 
 
 def apply_versions(prior: DataFrame, versions: DataFrame, new_keys: DataFrame, dim: str) -> DataFrame:
-    """The dimension after all batches: prior members overwritten by their last version."""
+    """The dimension after all batches: prior members overwritten by their last version.
+
+    `new_keys` maps business keys of members new in these batches to their
+    surrogate keys.
+    """
     _, attrs = DIMENSIONS[dim]
     last = versions.groupBy("business_key").agg(
         F.max_by(F.struct(*attrs, "updated_at"), F.col("batch_id")).alias("v")
     ).select("business_key", *[F.col("v")[a].alias(a) for a in attrs], F.col("v")["updated_at"].alias("updated_at"))
     keyed_prior = prior.select("business_key", "surrogate_key")
-    keys = keyed_prior.unionByName(new_keys)
+    keys = keyed_prior.unionByName(new_keys.select("business_key", "surrogate_key"))
     changed = last.join(keys, "business_key")
     untouched = prior.join(last.select("business_key"), "business_key", "left_anti")
     cols = ["surrogate_key", "business_key", *attrs, "updated_at"]

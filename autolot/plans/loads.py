@@ -40,6 +40,18 @@ class LoadError(RuntimeError):
     """A load that must not publish (bad keys, missing input)."""
 
 
+def in_parallel(tasks: list, workers: int = 6) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Results come back in task order; the first failure is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks)) or 1) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -70,7 +82,8 @@ def load_staging(spark: SparkSession, raw: DataFrame, staging: DataFrame, root:
     is not touched. Returns the new staging version as read back.
     """
     tagged = tag_raw(raw)
-    store.write_batches(rejects_of(tagged), store.path(root, "rejects"))
+    n_raw = raw.count()
+    store.write_batches(rejects_of(tagged), store.path(root, "rejects"), store.spread_for(n_raw), "link")
     counts = tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count("reason").alias("rows_rejected"),
@@ -79,7 +92,9 @@ def load_staging(spark: SparkSession, raw: DataFrame, staging: DataFrame, root:
     last = raw.agg(F.max("batch_id").alias("m")).first()["m"]
     new = upsert(staging, winning_rows(good_of(tagged)), load_ts)
     version = last if last is not None else 0
-    store.write_batches(new.withColumn("batch_id", F.lit(version).cast("long")), store.path(root, "staging"))
+    spread = store.spread_for(staging.count() + n_raw)
+    store.write_batches(new.withColumn("batch_id", F.lit(version).cast("long")), store.path(root, "staging"),
+                        spread, "link")
     batches = counts.select("batch_id").unionByName(
         spark.range(1).select(F.lit(version).cast("long").alias("batch_id"))
     ).distinct()
@@ -123,6 +138,7 @@ def staging_snapshots(state: DataFrame, tagged: DataFrame, load_ts, extra_batche
         "link", F.col("f")["batch_id"].alias("first_batch"), F.col("f")["first_seq"].alias("first_seq")
     )
     fresh = new_link_ids(firsts.join(known, "link", "left_anti"), start_id).select("link", "listing_id")
+    snaps_bound = state.count() + firsts.count()
     idmap = known.unionByName(fresh)
 
     vals = staging_values(wins, lt).drop("first_batch", "first_seq").join(idmap, "link")
@@ -137,6 +153,7 @@ def staging_snapshots(state: DataFrame, tagged: DataFrame, load_ts, extra_batche
         *STAGING_COLUMNS, F.explode(F.sequence(F.col("idx"), F.col("_end"))).alias("idx")
     )
     snaps = expanded.join(bidx_b, "idx").drop("idx")
+    snaps.rows_per_batch_bound = snaps_bound
     return snaps, bidx
 
 
@@ -144,20 +161,31 @@ def staging_snapshots(state: DataFrame, tagged: DataFrame, load_ts, extra_batche
 
 
 def dims_as_of(spark: SparkSession, root: str, after: int | None) -> dict[str, DataFrame]:
-    """Each dimension as it stood after batch `after` (empty before any batch)."""
+    """Each dimension as it stood after batch `after` (empty before any batch).
+
+    Reads the stored state written by the run that ended with `after`; when
+    no run ended there (a retry of a middle batch), rebuilds it from the
+    member versions and keys of completed batches up to `after`.
+    """
     out = {}
     for dim, (_, attrs) in DIMENSIONS.items():
-        v = None if after is None else store.read_batches(spark, root, f"dim_versions/{dim}", upto=after)
-        if v is None:
+        if after is None:
+            out[dim] = W.empty_dimension(spark, dim)
+            continue
+        state_path = store.path(root, "dim_state", dim, f"batch_id={after}")
+        if store.exists(spark, state_path) and after in store.completed_ids(spark, root):
+            out[dim] = spark.read.parquet(state_path)
+            continue
+        v = store.read_batches(spark, root, f"dim_versions/{dim}", upto=after)
+        keys = store.read_batches(spark, root, f"dim_keys/{dim}", upto=after)
+        if v is None or keys is None:
             out[dim] = W.empty_dimension(spark, dim)
             continue
         last = v.groupBy("business_key").agg(
-            F.max_by(F.struct("surrogate_key", *attrs, "updated_at"), F.col("batch_id")).alias("v")
-        )
-        out[dim] = last.select(
-            F.col("v")["surrogate_key"].alias("surrogate_key"), "business_key",
-            *[F.col("v")[a].alias(a) for a in attrs], F.col("v")["updated_at"].alias("updated_at"),
-        )
+            F.max_by(F.struct(*attrs, "updated_at"), F.col("batch_id")).alias("v"))
+        out[dim] = last.join(keys.select("business_key", "surrogate_key"), "business_key").select(
+            "surrogate_key", "business_key", *[F.col("v")[a].alias(a) for a in attrs],
+            F.col("v")["updated_at"].alias("updated_at"))
     return out
 
 
@@ -169,40 +197,53 @@ def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, after: int
                    stop_before: str | None = None, batch_ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """Load staging snapshots (one or many batches) into dimensions and fact.
 
-    Writes, per batch: the staging version, dimension versions and the fact
-    partition; checks foreign keys; returns the written fact and the final
-    dimensions. Does not mark batches complete (the caller does, last).
-    `stop_before` names a write at which to stop, to exercise recovery.
+    Writes, per batch: the staging version, member versions, new member keys
+    and the fact partition, plus each dimension's state after the last
+    batch; checks foreign keys; returns the written fact and dimensions. Does
+    not mark batches complete (the caller does, last). `stop_before` names a
+    write at which to stop, to exercise recovery.
     """
     lt = load_time_fn(load_ts)
     spath = store.path(root, "staging")
-    store.write_batches(snaps.select("batch_id", *STAGING_COLUMNS), spath)
-    if stop_before == "dimensions":
-        raise InterruptedError("stopped before dimensions")
+    bound = getattr(snaps, "rows_per_batch_bound", None)
+    spread = store.spread_for(bound if bound is not None else snaps.count())
     if batch_ids is None:
         batch_ids = snaps.select("batch_id").distinct()
-    batch_ids = F.broadcast(batch_ids.select("batch_id"))
-    snaps = spark.read.parquet(spath).join(batch_ids, "batch_id", "left_semi")
+    ids = sorted(int(r["batch_id"]) for r in batch_ids.select("batch_id").distinct().collect())
+    nb = len(ids)
+    store.write_batches(snaps.select("batch_id", *STAGING_COLUMNS), spath, spread, "link", nb)
+    if stop_before == "dimensions":
+        raise InterruptedError("stopped before dimensions")
+    last = ids[-1]
+    snaps = spark.read.parquet(spath).filter(F.col("batch_id").isin(*ids))
     prep = W.prepare(snaps)
     prior = dims_as_of(spark, root, after)
-    dims = {}
-    for dim in DIMENSIONS:
-        versions = W.dimension_versions(prep, dim, prior[dim], lt)
-        new_keys = W.new_surrogate_keys(versions, W.max_key(prior[dim], "surrogate_key"))
-        keys = prior[dim].select("business_key", "surrogate_key").unionByName(new_keys)
-        store.write_batches(versions.join(keys, "business_key"), store.path(root, "dim_versions", dim))
+
+    def load_dimension(dim: str) -> DataFrame:
         vpath = store.path(root, "dim_versions", dim)
-        written = spark.read.parquet(vpath).join(batch_ids, "batch_id", "left_semi")
-        dims[dim] = W.apply_versions(prior[dim], written.drop("surrogate_key"),
-                                     written.filter("is_new").select("business_key", "surrogate_key"), dim)
+        store.write_batches(W.dimension_versions(prep, dim, prior[dim], lt), vpath, spread, "business_key", nb)
+        written = spark.read.parquet(vpath).filter(F.col("batch_id").isin(*ids))
+        start = 0 if after is None else W.max_key(prior[dim], "surrogate_key")
+        new_keys = W.new_surrogate_keys(written, start)
+        kpath = store.path(root, "dim_keys", dim)
+        store.write_batches(
+            new_keys.join(written.filter("is_new").select("business_key", "batch_id"), "business_key"), kpath,
+            spread, "business_key", nb)
+        keys = spark.read.parquet(kpath).filter(F.col("batch_id").isin(*ids)).select("business_key", "surrogate_key")
+        state = W.apply_versions(prior[dim], written, keys, dim)
+        state_path = store.path(root, "dim_state", dim, f"batch_id={last}")
+        state.write.mode("overwrite").parquet(state_path)
+        return spark.read.parquet(state_path)
+
+    dims = dict(zip(DIMENSIONS, in_parallel([lambda d=d: load_dimension(d) for d in DIMENSIONS])))
     if stop_before == "fact":
         raise InterruptedError("stopped before fact")
     fact_prev = None if after is None else store.read_batches(spark, root, "fact", upto=after)
     fact_start = 0 if fact_prev is None else W.max_key(fact_prev, "fact_id")
     fact = W.fact_rows(W.attach_keys(prep, dims), lt, fact_start)
     fpath = store.path(root, "fact")
-    store.write_batches(fact, fpath)
-    fact = spark.read.parquet(fpath).join(batch_ids, "batch_id", "left_semi")
+    store.write_batches(fact, fpath, spread, "link", nb)
+    fact = spark.read.parquet(fpath).filter(F.col("batch_id").isin(*ids))
     bad = W.check_foreign_keys(fact, dims).limit(1).count()
     if bad:
         raise LoadError("fact rows point to missing dimension members")
@@ -262,9 +303,12 @@ def refresh_marts(spark: SparkSession, root: str, refreshed_at=None, version: st
     dims = current_dims(spark, root)
     marts = compute_marts(fact, dims)
     version = version or _dt.datetime.now().strftime("v%Y%m%d%H%M%S%f")
-    for name, df in marts.items():
-        df.withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp_ntz")).write.mode("overwrite").parquet(
-            store.path(root, "marts", version, name))
+
+    def write(name: str) -> None:
+        marts[name].withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp_ntz")).write.mode(
+            "overwrite").parquet(store.path(root, "marts", version, name))
+
+    in_parallel([lambda n=n: write(n) for n in marts])
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
         store.path(root, "marts_published"))
     return published_marts(spark, root)
@@ -308,13 +352,21 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
         if init_ts is None:
             init_ts = staging.agg(F.max("updated_at").alias("m")).first()["m"]
         lt = _with_initial(lt, init_ts)
-    tagged = tag_raw(todo)
-    rejects = rejects_of(tagged)
-    store.write_batches(rejects, store.path(root, "rejects"))
+    # Parse and tag raw rows once; everything after reads the stored result.
+    todo_ids = sorted(int(r["batch_id"]) for r in todo.select("batch_id").distinct().collect())
+    nb = max(1, len(todo_ids))
+    spread = store.spread_for(todo.count() / nb)
+    ppath = store.path(root, "parsed_raw")
+    if todo_ids:
+        store.write_batches(tag_raw(todo), ppath, spread, "link", nb)
+        tagged = spark.read.parquet(ppath).filter(F.col("batch_id").isin(*todo_ids))
+    else:
+        tagged = tag_raw(todo)
+    store.write_batches(rejects_of(tagged), store.path(root, "rejects"), spread, "link", nb)
     snaps, bidx = staging_snapshots(state, tagged, lt, extra)
     out = load_snapshots(spark, snaps, root, after, lt, stop_before=stop_before, batch_ids=bidx)
     counts = batch_counts(spark, tagged, root, bidx, state)
-    store.write_batches(counts, store.path(root, "batch_counts"))
+    store.write_batches(counts, store.path(root, "batch_counts"), batches=nb)
     store.mark_complete(spark, root, bidx.select("batch_id"), _dt.datetime(2000, 1, 1))
     del out
     return batch_report(spark, root)

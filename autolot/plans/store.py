@@ -35,24 +35,35 @@ def path(root: str, *parts: str) -> str:
 
 
 def exists(spark: SparkSession, p: str) -> bool:
-    """True when a Parquet table has been written at `p`."""
-    try:
-        spark.read.parquet(p).schema
-        return True
-    except Exception:
-        return False
+    """True when something has been written at `p` (a file-system check, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(p)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+# Completed batch ids per warehouse root, refreshed whenever this process marks batches.
+_COMPLETED: dict[str, list[int]] = {}
+
+
+def completed_ids(spark: SparkSession, root: str) -> list[int]:
+    """Sorted ids of completed batches (the batch log is one row per batch, so this is small)."""
+    if root not in _COMPLETED:
+        p = path(root, "batch_log")
+        if not exists(spark, p):
+            return []
+        ids = spark.read.schema(BATCH_LOG_SCHEMA).parquet(p).select("batch_id").distinct().collect()
+        _COMPLETED[root] = sorted(int(r["batch_id"]) for r in ids)
+    return _COMPLETED[root]
 
 
 def completed_batches(spark: SparkSession, root: str) -> DataFrame:
-    p = path(root, "batch_log")
-    if not exists(spark, p):
-        return spark.createDataFrame([], BATCH_LOG_SCHEMA)
-    return spark.read.schema(BATCH_LOG_SCHEMA).parquet(p).dropDuplicates(["batch_id"])
+    return spark.createDataFrame([(b,) for b in completed_ids(spark, root)], "batch_id long")
 
 
 def last_completed(spark: SparkSession, root: str) -> int | None:
-    row = completed_batches(spark, root).agg(F.max("batch_id").alias("m")).first()
-    return None if row["m"] is None else int(row["m"])
+    ids = completed_ids(spark, root)
+    return ids[-1] if ids else None
 
 
 def mark_complete(spark: SparkSession, root: str, batches: DataFrame, completed_at) -> None:
@@ -60,10 +71,36 @@ def mark_complete(spark: SparkSession, root: str, batches: DataFrame, completed_
     batches.select(
         F.col("batch_id").cast("long"), F.lit(completed_at).cast("timestamp_ntz").alias("completed_at")
     ).write.mode("append").parquet(path(root, "batch_log"))
+    _COMPLETED.pop(root, None)
+
+
+# Target rows per written file; a batch larger than this is spread over several tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def spread_for(rows_per_batch: int) -> int:
+    """How many tasks (and files) to give each batch of about `rows_per_batch` rows."""
+    return max(1, -(-int(rows_per_batch) // ROWS_PER_FILE))
+
 
+def write_batches(df: DataFrame, p: str, spread: int = 1, key: str | None = None,
+                  batches: int | None = None) -> None:
+    """Write batch partitions, replacing only the batches present in `df`.
 
-def write_batches(df: DataFrame, p: str) -> None:
-    """Write batch partitions, replacing only the batches present in `df`."""
+    Rows are first clustered by batch and, for large batches, by a hash of
+    `key` into `spread` buckets, so each batch lands as a few files of
+    bounded size instead of one small file per (task, batch). With the
+    number of batches known, the clustering uses an explicit task count, so
+    the writes of many small batches still run in parallel.
+    """
+    parts = [F.col("batch_id")]
+    if spread > 1 and key is not None:
+        parts.append(F.pmod(F.xxhash64(key), F.lit(spread)))
+    if batches:
+        n = max(1, min(batches * spread, 2 * df.sparkSession.sparkContext.defaultParallelism * max(1, spread)))
+        df = df.repartition(n, *parts)
+    else:
+        df = df.repartition(*parts)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(p))
 
@@ -73,8 +110,6 @@ def read_batches(spark: SparkSession, root: str, name: str, upto: int | None = N
     p = path(root, name)
     if not exists(spark, p):
         return None
+    ids = [b for b in completed_ids(spark, root) if upto is None or b <= upto]
     df = spark.read.parquet(p)
-    done = completed_batches(spark, root).select("batch_id")
-    if upto is not None:
-        done = done.filter(F.col("batch_id") <= upto)
-    return df.join(done, "batch_id", "left_semi")
+    return df.filter(F.col("batch_id").isin(*ids)) if ids else df.limit(0)
