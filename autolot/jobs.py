@@ -691,3 +691,40 @@ def run_daily_etl(spark: SparkSession, root: str, day: _dt.date | None = None) -
     out = new_work_dir(spark, "daily")
     rows = run_day(spark, lp, _detail_pages(spark, root), _staging(spark, root), out, day)
     return steps_frame(spark, rows)
+
+
+# ------------------------------------------------ graph, similarity, models
+
+
+def seller_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Seller texts grouped into dealers that share a phone number, directly or through others."""
+    from autolot.operators.entities import seller_entities
+    from autolot.session import checkpoint_dir
+    checkpoint_dir(spark)
+    sellers = _conformed(spark, root).select("seller").filter(F.col("seller") != "")
+    return seller_entities(sellers)
+
+
+def near_duplicate_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of listings whose latest usable detail-page descriptions are nearly the same text."""
+    from autolot.operators.similarity import near_duplicates
+    from autolot.session import checkpoint_dir
+    checkpoint_dir(spark)
+    d = _detail_pages(spark, root)
+    chosen = X.usable_detail_pages(d)
+    pages = d.join(chosen.select("page_id"), "page_id", "left_semi")
+    parts = X.detail_parts(pages).join(pages.select("page_id", "url"), "page_id")
+    return near_duplicates(parts.filter(F.col("description").isNotNull()).select("url", "description"))
+
+
+def price_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated asking prices of unpriced listings in the final staging, from a boosted-tree model."""
+    from autolot.operators.ml import price_estimates
+    est, _ = price_estimates(final_staging(spark, root))
+    return est
+
+
+def price_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Market segments of priced listings in the final staging by price, age and mileage."""
+    from autolot.operators.ml import price_segments
+    return price_segments(final_staging(spark, root))
