@@ -728,3 +728,13 @@ def price_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Market segments of priced listings in the final staging by price, age and mileage."""
     from autolot.operators.ml import price_segments
     return price_segments(final_staging(spark, root))
+
+
+def stream_raw_to_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging kept current from raw rows read as a stream, ending where the batch load ends."""
+    from autolot.sources.tables import table_path
+    from autolot.streaming.staging import raw_to_staging_stream
+    st = raw_to_staging_stream(spark, table_path(root, "raw_listings"), _staging(spark, root),
+                               new_work_dir(spark, "stream-staging"))
+    return st.select("listing_id", "link", "price_raw", "price", "posted_date", "views", "km",
+                     "model", "location", "seller")

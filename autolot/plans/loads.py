@@ -81,15 +81,21 @@ def load_staging(spark: SparkSession, raw: DataFrame, staging: DataFrame, root:
     new staging version tagged with the last batch applied; the input staging
     is not touched. Returns the new staging version as read back.
     """
-    tagged = tag_raw(raw)
+    ids = sorted(int(r["batch_id"]) for r in raw.select("batch_id").distinct().collect())
     n_raw = raw.count()
-    store.write_batches(rejects_of(tagged), store.path(root, "rejects"), store.spread_for(n_raw), "link")
+    nb = max(1, len(ids))
+    spread = store.spread_for(n_raw / nb)
+    # Parse and tag raw rows once; rejects, counts and the upsert read the stored result.
+    ppath = store.path(root, "parsed_raw")
+    store.write_batches(tag_raw(raw), ppath, spread, "link", nb)
+    tagged = spark.read.parquet(ppath).filter(F.col("batch_id").isin(*ids)) if ids else tag_raw(raw)
+    store.write_batches(rejects_of(tagged), store.path(root, "rejects"), spread, "link", nb)
     counts = tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count("reason").alias("rows_rejected"),
     ).withColumn("rows_loaded", F.col("rows_read") - F.col("rows_rejected"))
-    store.write_batches(counts, store.path(root, "batch_counts"))
-    last = raw.agg(F.max("batch_id").alias("m")).first()["m"]
+    store.write_batches(counts, store.path(root, "batch_counts"), batches=nb)
+    last = ids[-1] if ids else None
     new = upsert(staging, winning_rows(good_of(tagged)), load_ts)
     version = last if last is not None else 0
     spread = store.spread_for(staging.count() + n_raw)
