@@ -738,3 +738,11 @@ def stream_raw_to_staging(spark: SparkSession, root: str) -> DataFrame:
                                new_work_dir(spark, "stream-staging"))
     return st.select("listing_id", "link", "price_raw", "price", "posted_date", "views", "km",
                      "model", "location", "seller")
+
+
+def stream_extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows from list and detail pages read as streams; late detail pages update their cards."""
+    from autolot.sources.tables import table_path
+    from autolot.streaming.pages import extract_pages_stream
+    return extract_pages_stream(spark, table_path(root, "list_pages"), table_path(root, "detail_pages"),
+                                new_work_dir(spark, "stream-pages"))
