@@ -137,19 +137,43 @@ def key_map(dimension: DataFrame) -> DataFrame:
     return dimension.select("business_key", "surrogate_key")
 
 
-def attach_keys(prep: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+# Key maps up to this many members are broadcast (a 32-character key and a long per member,
+# about 100 MB at the bound); larger ones are joined with salting.
+BROADCAST_MEMBERS = 1_000_000
+# Salt buckets for a shuffle join with a large key map: rows of one hot key are spread
+# over this many tasks, at the cost of as many copies of the key map.
+SALT_BUCKETS = 32
+
+
+def lookup_keys(rows: DataFrame, key_map: DataFrame, bk: str, sk: str, members: int,
+                salt_on: str = "listing_id") -> DataFrame:
+    """Left-join surrogate keys onto rows by business key, safe for a dominant key.
+
+    A key map within BROADCAST_MEMBERS is broadcast (its size is the member
+    count, checked by the caller). Beyond that, the rows get a salt from a
+    hash of `salt_on` and the key map is copied once per salt value, so the
+    rows of one business key holding a third of all rows are split over
+    SALT_BUCKETS tasks instead of landing in one.
+    """
+    m = key_map.select(F.col("business_key").alias(bk), F.col("surrogate_key").alias(sk))
+    if members <= BROADCAST_MEMBERS:
+        return rows.join(F.broadcast(m), bk, "left")
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_on), F.lit(SALT_BUCKETS)))
+    salted_map = m.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    return salted_rows.join(salted_map, [bk, "_salt"], "left").drop("_salt")
+
+
+def attach_keys(prep: DataFrame, dims: dict[str, DataFrame], members: dict[str, int] | None = None) -> DataFrame:
     """Surrogate key of each dimension member, looked up by business key.
 
     Left joins, so a missing member leaves a NULL key (reported by
-    check_foreign_keys). Small dimensions are broadcast by the planner when
-    their measured size allows (adaptive execution); large ones, such as
-    sellers, are shuffle joins whose hot keys the adaptive skew-join handling
-    splits.
+    check_foreign_keys). `members` gives each dimension's member count, which
+    decides between a broadcast and a salted shuffle join (see lookup_keys).
     """
     out = prep
     for dim, sk in DIM_FACT_KEY.items():
-        m = key_map(dims[dim]).withColumnRenamed("business_key", DIM_BK[dim]).withColumnRenamed("surrogate_key", sk)
-        out = out.join(m, DIM_BK[dim], "left")
+        n = members[dim] if members and dim in members else dims[dim].count()
+        out = lookup_keys(out, key_map(dims[dim]), DIM_BK[dim], sk, n)
     return out
 
 
