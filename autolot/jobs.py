@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolot.functions.parse import (
-    business_key as bk_fn,
     parse_digits as parse_digits_fn,
     parse_post_date as parse_post_date_fn,
     parse_price as parse_price_fn,
     price_band as price_band_fn,
 )
+from autolot.operators import extract as X
 from autolot.operators import raw as R
+from autolot.operators import reports as RP
+from autolot.operators import runlog as RL
 from autolot.operators import warehouse as W
 from autolot.plans import loads as L
 from autolot.plans import store
-from autolot.schemas import DIM_BK, DIM_FACT_KEY, DIMENSIONS, MART_NAMES, RAW_COLUMNS
+from autolot.schemas import DEFAULT_BASE_URL, DIM_BK, DIM_FACT_KEY, DIMENSIONS, MART_NAMES, RAW_COLUMNS, RAW_HEADERS
 from autolot.session import new_work_dir
 from autolot.sources.tables import read_table
 
@@ -307,8 +309,6 @@ def backfill_days(spark: SparkSession, root: str, first_day: int | None = None,
 
 # ------------------------------------------------------------ pages
 
-from autolot.operators import extract as X  # noqa: E402
-from autolot.schemas import DEFAULT_BASE_URL, RAW_HEADERS  # noqa: E402
 
 
 def _list_pages(spark, root):
@@ -437,7 +437,6 @@ def load_staging_from_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- run log
 
-from autolot.operators import runlog as RL  # noqa: E402
 
 
 def _events(spark, root):
@@ -484,7 +483,6 @@ def batch_gap_report(spark: SparkSession, root: str, first_day: str = "2024-01-0
 
 # --------------------------------------------------------------- reports
 
-from autolot.operators import reports as RP  # noqa: E402
 
 
 def _good(spark, root):

@@ -14,6 +14,7 @@ from autolot.plans import loads as L
 from autolot.plans import store
 from autolot.schemas import RAW_COLUMNS, RAW_SCHEMA
 
+# Listings made up for the test:
 # (batch, seq, link, model, year_raw, price_raw, location, posted_raw, views_raw, exterior_color)
 ROWS = [
     (1, 1, "a", "Kia Morning", "2015", "199 Triệu", "Hà Nội", "1/3/2024", "10", "Đỏ"),
@@ -78,7 +79,10 @@ def test_dimensions(spark, golden):
 
 def test_marts(golden):
     _, _, marts = golden
-    m = lambda v: Decimal(v) * 1_000_000
+
+    def m(v):
+        return Decimal(v) * 1_000_000
+
     a1 = [(r.model, r.year, r.listings_count, r.avg_price, r.min_price, r.max_price)
           for r in marts["price_by_model"].orderBy("id").collect()]
     assert a1 == [
