@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import line_dedup
+from autolot.llm import byte_bpe, line_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +18,11 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("n_lines", (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long"))
     kept = line_dedup.apply_keep_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_ids_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded bytes of every document."""
+    encoded = byte_bpe.encode(documents(spark, folder).select("doc_id", "text")).drop("text")
+    decoded = byte_bpe.decode(encoded)
+    return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
