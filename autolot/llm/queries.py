@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, line_dedup
+from autolot.llm import byte_bpe, line_dedup, mixing, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +26,21 @@ def token_ids_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = byte_bpe.decode(encoded)
     return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts, a digest of the three general kinds, and all spans."""
+    found = secret_scan.scan(documents(spark, folder).select("doc_id", "text")).drop("text")
+    return span_summary(found, "secrets", ["assign", "access", "hex"])
+
+
+def span_summary(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
+    """n_<kind> of the given kinds, base_sha256 over their spans, and all spans, as kind:start:end in order."""
+    joined = lambda array: F.array_join(F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"), joined(F.col(spans)).alias("spans"))
+
+
+def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources with weights 5, 2 and 1 in turn takes of every document."""
+    return mixing.measure_mix(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
