@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, line_dedup, mixing, secret_scan
+from autolot.llm import byte_bpe, fertility, line_dedup, mixing, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,10 @@ def span_summary(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
 def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources with weights 5, 2 and 1 in turn takes of every document."""
     return mixing.measure_mix(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and tokeniser measures of every document, and whether the quality rules keep it."""
+    judged = fertility.judge(fertility.measure(documents(spark, folder).select("doc_id", "lang", "text")).drop("text"))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *(f"measures.{x}" for x in names), "base_failed", "kept", "measures.n_tokens", "measures.n_fallback", "measures.entropy")
