@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, fertility, line_dedup, mixing, secret_scan
+from autolot.llm import byte_bpe, fertility, line_dedup, mixing, near_duplicates, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = fertility.judge(fertility.measure(documents(spark, folder).select("doc_id", "lang", "text")).drop("text"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *(f"measures.{x}" for x in names), "base_failed", "kept", "measures.n_tokens", "measures.n_fallback", "measures.entropy")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one that stays."""
+    return near_duplicates.near_duplicate_groups(documents(spark, folder)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
