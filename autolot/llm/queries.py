@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, fertility, line_dedup, mixing, near_duplicates, secret_scan
+from autolot.llm import byte_bpe, fertility, impact_search, line_dedup, mixing, near_duplicates, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +56,9 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that stays."""
     return near_duplicates.near_duplicate_groups(documents(spark, folder)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar vectors for every hundredth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return impact_search.search(vectors, vectors.filter("vec_id % 100 = 0"))
