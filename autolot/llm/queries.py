@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, fertility, impact_search, line_dedup, mixing, near_duplicates, secret_scan
+from autolot.llm import byte_bpe, fertility, impact_search, line_dedup, mixing, near_duplicates, pitman_yor, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +62,8 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most similar vectors for every hundredth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return impact_search.search(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a model of the other documents finds every document, beside a plain baseline."""
+    return pitman_yor.score(documents(spark, folder))
