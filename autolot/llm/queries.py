@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, fertility, impact_search, line_dedup, mixing, near_duplicates, pitman_yor, secret_scan
+from autolot.llm import byte_bpe, fertility, impact_search, line_dedup, mixing, near_duplicates, pitman_yor, sanitise, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +37,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def span_summary(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
     """n_<kind> of the given kinds, base_sha256 over their spans, and all spans, as kind:start:end in order."""
     joined = lambda array: F.array_join(F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
-    return found.select("doc_id", *counts, F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"), joined(F.col(spans)).alias("spans"))
+    number = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, kinds), F.sha2(joined(F.filter(spans, lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"), joined(F.col(spans)).alias("spans"))
 
 
 def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,9 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable a model of the other documents finds every document, beside a plain baseline."""
     return pitman_yor.score(documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts, a digest of the pattern matches, and all spans."""
+    found = sanitise.personal_data(documents(spark, folder).select("doc_id", "text")).drop("text")
+    return span_summary(found, "personal", list(sanitise.KINDS))

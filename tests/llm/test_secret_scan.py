@@ -36,9 +36,11 @@ def test_triggers_agree_with_the_regex_module_on_random_text():
     assert found.tolist() == want and np.count_nonzero(want) > 300
 
 
-def test_sample_documents(spark, sf0001):
-    texts = {r.doc_id: r.text for r in queries.documents(spark, sf0001).collect()}
-    for r in queries.secret_spans(spark, sf0001).collect():
+def test_sample_documents(spark, sf001):
+    texts = {r.doc_id: r.text for r in queries.documents(spark, sf001).collect()}
+    rows = queries.secret_spans(spark, sf001).collect()
+    assert sum(r.n_assign + r.n_access + r.n_hex for r in rows) > 10
+    for r in rows:
         found = sorted(expected(texts[r.doc_id]))
         assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == n for _, k, _ in found) for n in range(3)]
         assert r.spans == ",".join(f"{secret_scan.RULES[k].kind}:{a}:{b}" for a, k, b in found)
