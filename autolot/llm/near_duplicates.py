@@ -32,9 +32,10 @@ SHINGLE = 5
 REGISTERS = 512
 BAND_ROWS = 7
 STEP = np.log(1.001)
-# Estimates of a similarity of 0.75 from 512 registers deviate by 0.02; this is over five times that.
-MARGIN = 0.12
-BROADCAST_IDS = 2_000_000
+# For estimates, the first registers do: at a similarity of 0.75 they deviate by 0.038, a fifth of the margin.
+ESTIMATE_REGISTERS = 128
+MARGIN = 0.2
+BROADCAST_ROWS = 2_000_000
 NO_ID = 2**63 - 1
 
 
@@ -119,7 +120,7 @@ def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([r.tobytes() for r in registers], pa.binary()),
+                pa.array([r.tobytes() for r in registers[:, :ESTIMATE_REGISTERS]], pa.binary()),
                 pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel()))], names=["doc_id", "n_shingles", "digest", "registers", "buckets"])
 
 
@@ -144,6 +145,11 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def small(self, df: DataFrame) -> DataFrame:
+        """A stored table for the lesser side of a join: sent to all tasks if it has few rows."""
+        df = self.stored(df)
+        return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
 
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets are similar enough."""
@@ -151,11 +157,9 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("registers").alias(f"r{name}"), F.col("n_shingles").alias(f"n{name}"))
     close = work.stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
                         .filter(likely("ra", "rb", "na", "nb") >= percent / 100 - MARGIN).select("a", "b").distinct())
-    wanted = work.stored(close.select("a").unionAll(close.select("b")).distinct().withColumnRenamed("a", "node").join(nodes.select("node", "doc_id", "digest"), "node"))
-    ids = wanted.select("doc_id").distinct()
-    found = docs.join(F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids, "doc_id")
-    sets = work.stored(found.mapInArrow(full_sets, "doc_id long, digest binary, shingles binary").join(wanted, ["doc_id", "digest"])
-                       .dropDuplicates(["node", "digest"]).select("node", "shingles"))
+    wanted = work.small(close.select("a").unionAll(close.select("b")).distinct().withColumnRenamed("a", "node"))
+    named = docs.withColumnRenamed("doc_id", "node").join(wanted, "node").withColumnRenamed("node", "doc_id")
+    sets = work.stored(named.mapInArrow(full_sets, "doc_id long, digest binary, shingles binary").dropDuplicates(["doc_id", "digest"]).select(F.col("doc_id").alias("node"), "shingles"))
     similar = F.pandas_udf(lambda a, b: enough(a, b, percent), "boolean")
     whole = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"s{name}"))
     return close.join(whole("a"), "a").join(whole("b"), "b").filter(similar("sa", "sb")).select("a", "b").distinct()
@@ -163,7 +167,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
 
 def estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
     """`estimate` for columns of packed registers."""
-    unpack = lambda column: np.frombuffer(b"".join(column), "<u2").reshape(len(column), REGISTERS)
+    unpack = lambda column: np.frombuffer(b"".join(column), "<u2").reshape(len(column), ESTIMATE_REGISTERS)
     return pd.Series(estimate(unpack(a), unpack(b), size_a.to_numpy(), size_b.to_numpy()))
 
 
@@ -195,14 +199,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # One node for each distinct set, named by the smallest document that has it.
     rows = measured.filter("n_shingles > 0").select("doc_id", "digest")
     classes = work.stored(rows.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    nodes = measured.join(classes.withColumnRenamed("node", "doc_id"), ["doc_id", "digest"]).select(
-        F.col("doc_id").alias("node"), "doc_id", "digest", "n_shingles", "registers", "buckets").dropDuplicates(["node", "digest"])
-    nodes = work.stored(nodes)
-
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    shared = work.stored(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket", "low"))
-    members = work.stored(members.join(shared, "bucket"))
-    pairs = work.stored(members.filter("node != low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct())
+    copies = work.small(rows.join(classes, "digest").filter("doc_id > node").select("doc_id", "digest").distinct())
+    nodes = measured.filter("n_shingles > 0").join(copies, ["doc_id", "digest"], "left_anti").withColumnRenamed("doc_id", "node")
+
+    buckets = nodes.select(F.explode("buckets").alias("bucket"), "node")
+    shared = work.small(buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket", "low"))
+    members = work.stored(buckets.join(shared, "bucket"))
+    # First each node is compared with its smallest candidate only, which joins most copies.
+    pairs = work.stored(members.filter("low < node").groupBy("node").agg(F.min("low").alias("a")).select("a", F.col("node").alias("b")))
+    members = members.select("bucket", "node").distinct()
     links = groups = None
     tried, n_pivots = pairs, 4
     while True:
@@ -212,19 +217,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             groups = work.stored(connected_components(links))
         if groups is None:
             break
-        rest = members.filter("node > low").select("bucket", "node").join(groups, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
-        mixed = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
-        rest = work.stored(rest.join(mixed, "bucket"))
+        # What is left to compare are nodes of different groups that share a bucket.
+        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        mixed = work.small(sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups")).filter("groups > 1").drop("groups"))
+        rest = work.stored(grouped.join(mixed, "bucket"))
         if rest.isEmpty():
             break
-        # The filter on the row number is applied before the shuffle too, so that a large bucket sends few rows.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        pivots = rest.withColumn("place", place).filter(F.col("place") <= n_pivots).select("bucket", F.col("node").alias("low"), F.col("component").alias("group"))
-        compared = rest.join(pivots, "bucket").filter("node > low and component != group").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+        # All others are compared with some of a bucket's largest group, and in later rounds with
+        # more of them. The row limit also holds before the shuffle, so a large bucket sends few rows.
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component") != F.col("largest"), "node"))
+        pivots = work.small(rest.withColumn("place", place).filter(F.col("place") <= n_pivots).select("bucket", F.col("node").alias("pivot"), F.col("component").alias("group")))
+        compared = rest.join(pivots, "bucket").filter("component != group").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         pairs = work.stored(compared.join(tried, ["a", "b"], "left_anti"))
         tried = tried.unionAll(pairs)
-        members = rest.join(pivots.groupBy("bucket").agg(F.max("low").alias("low")), "bucket").select("bucket", "node", "low")
+        members = rest.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
         n_pivots *= 4
     grouped = classes
     if links is not None:
