@@ -100,7 +100,7 @@ def telling_terms(found: DataFrame, texts: DataFrame, disclosure: float, min_con
     wanted = pairs.select("term").distinct()
     wanted = F.broadcast(wanted) if pairs.count() <= BROADCAST_ROWS else wanted
     words = texts.select(F.explode(F.split(F.lower("text"), NOT_WORD)).alias("term"))
-    counted = words.join(wanted, "term").groupBy("term").agg(F.count("*").alias("of_term"))
+    counted = words.groupBy("term").agg(F.count("*").alias("of_term")).join(wanted, "term")
     total = F.broadcast(texts.agg(F.sum(F.length("text")).alias("total")))  # one row
     together, of_value, of_term, everything = (F.col(c).cast("double") for c in ("together", "of_value", "of_term", "total"))
     secret = F.log2(everything / of_value)
