@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autolot.operators.graph import connected_components
+
 # A phone: a maximal run of ASCII digits and single spaces, starting and ending
 # with a digit, holding at least this many digits.
 MIN_PHONE_DIGITS = 9
@@ -17,28 +19,17 @@ def seller_phones(sellers: DataFrame) -> DataFrame:
     return phones.filter(F.length("phone") >= MIN_PHONE_DIGITS).distinct()
 
 
-def connected_sellers(sellers: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_sellers(sellers: DataFrame) -> DataFrame:
     """Label each seller with the smallest seller text of its phone-connected group.
 
-    Minimum-label propagation over the seller-phone graph: each round a phone
-    takes the smallest label among its sellers and each seller the smallest
-    label among its phones, both partial aggregations (a phone shared by
-    many sellers is combined map-side). Rounds stop when no label changes;
-    lineage is cut with a checkpoint each round.
+    Every seller is linked to the smallest seller with the same phone, so a
+    phone shared by many sellers makes one link each.
     """
-    edges = seller_phones(sellers).checkpoint()
-    labels = sellers.select("seller", F.col("seller").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        phone_label = edges.join(labels, "seller").groupBy("phone").agg(F.min("label").alias("pl"))
-        offered = edges.join(phone_label, "phone").groupBy("seller").agg(F.min("pl").alias("offer"))
-        new = labels.join(offered, "seller", "left").select(
-            "seller", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        ).checkpoint()
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("seller", "label")
-        if not changed:
-            break
-    return labels
+    phones = seller_phones(sellers).checkpoint()
+    links = phones.join(phones.groupBy("phone").agg(F.min("seller").alias("first")), "phone").select("seller", "first")
+    groups = connected_components(links).withColumnRenamed("node", "seller")
+    return sellers.select("seller").distinct().join(groups, "seller", "left").select(
+        "seller", F.coalesce("component", "seller").alias("label"))
 
 
 def seller_entities(sellers: DataFrame) -> DataFrame:

@@ -17,20 +17,13 @@ from pyspark.sql import functions as F
 
 from autolot.operators import extract as X
 from autolot.schemas import DEFAULT_BASE_URL, DETAIL_PAGES_SCHEMA, LIST_PAGES_SCHEMA, RAW_HEADERS, SPEC_COLUMNS
-from autolot.streaming.paths import stream_source
+from autolot.streaming.paths import stream_source, versions
 
 DETAIL_FIELDS = ["posted_raw", "views_raw", *SPEC_COLUMNS]
 
 
-def _latest(p: str) -> int | None:
-    if not os.path.isdir(p):
-        return None
-    v = [int(d.split("=", 1)[1]) for d in os.listdir(p) if d.startswith("epoch=")]
-    return max(v) if v else None
-
-
 def _run(spark: SparkSession, schema, path: str, out: str, fn, max_files: int | None) -> None:
-    src, opts = stream_source(path)
+    src, opts = stream_source(spark, path)
     reader = spark.readStream.schema(schema).options(**opts)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -56,9 +49,9 @@ def extract_pages_stream(spark: SparkSession, list_path: str, detail_path: str,
         pages = usable.join(best.select("page_id"), "page_id", "left_semi")
         fields = X.detail_fields(pages).select("url", "detail_page_id", *DETAIL_FIELDS)
         fields = fields.join(pages.select(F.col("page_id").alias("detail_page_id"), "fetched_at"), "detail_page_id")
-        prev = [e for e in [_latest(details_root)] if e is not None and e < epoch]
-        if prev:
-            old = s.read.parquet(os.path.join(details_root, f"epoch={prev[0]}"))
+        earlier = [e for e in versions(s, details_root) if e < epoch]
+        if earlier:
+            old = s.read.parquet(os.path.join(details_root, f"epoch={earlier[-1]}"))
             fields = old.unionByName(fields)
         cols = ["detail_page_id", *DETAIL_FIELDS]
         merged = fields.groupBy("url").agg(
@@ -69,11 +62,11 @@ def extract_pages_stream(spark: SparkSession, list_path: str, detail_path: str,
     _run(spark, LIST_PAGES_SCHEMA, list_path, os.path.join(out, "list"), add_cards, max_files)
     _run(spark, DETAIL_PAGES_SCHEMA, detail_path, os.path.join(out, "detail"), add_details, max_files)
     cards = spark.read.parquet(cards_root)
-    last = _latest(details_root)
-    if last is None:
+    stored = versions(spark, details_root)
+    if not stored:
         details = spark.createDataFrame([], "url string, detail_page_id long, " + ", ".join(f"{c} string" for c in DETAIL_FIELDS))
     else:
-        details = spark.read.parquet(os.path.join(details_root, f"epoch={last}"))
+        details = spark.read.parquet(os.path.join(details_root, f"epoch={stored[-1]}"))
     out_df = X.enrich_listings(cards, details)
     return out_df.select("page_id", "card_pos", "crawl_day",
                          *[F.coalesce(F.col(c), F.lit("")).alias(c) for c, _ in RAW_HEADERS])

@@ -52,7 +52,7 @@ def run_log_stream(spark: SparkSession, events_path: str, out: str, max_files: i
     reader = spark.readStream.schema(RUN_EVENTS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    src, opts = stream_source(events_path)
+    src, opts = stream_source(spark, events_path)
     events = reader.options(**opts).parquet(src)
     table = os.path.join(out, "run_log")
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.streaming.paths import stream_source
+from autolot.streaming.paths import stream_source, versions
 
 from autolot.schemas import RAW_SCHEMA
 
@@ -24,7 +24,7 @@ def sightings_per_hour_stream(spark: SparkSession, raw_path: str, out: str) -> D
     needs all rows of an hour in one place and survives a restart from the
     checkpoint.
     """
-    src, opts = stream_source(raw_path)
+    src, opts = stream_source(spark, raw_path)
     raw = (spark.readStream.schema(RAW_SCHEMA).options(**opts).parquet(src)
            .select("batch_id", "source_seq", "link", "landed_at",
                    F.col("landed_at").cast("timestamp").alias("event_time"))
@@ -36,7 +36,7 @@ def sightings_per_hour_stream(spark: SparkSession, raw_path: str, out: str) -> D
         spark_ = batch.sparkSession
         new = batch.groupBy(F.date_trunc("hour", "landed_at").alias("window_start"), "link").agg(
             F.count(F.lit(1)).alias("rows"))
-        prev_epochs = [e for e in _epochs(spark_, parts) if e < epoch]
+        prev_epochs = [e for e in versions(spark_, parts) if e < epoch]
         if prev_epochs:
             old = spark_.read.parquet(os.path.join(parts, f"epoch={max(prev_epochs)}"))
             new = old.unionByName(new).groupBy("window_start", "link").agg(F.sum("rows").alias("rows"))
@@ -45,16 +45,10 @@ def sightings_per_hour_stream(spark: SparkSession, raw_path: str, out: str) -> D
     q = (raw.writeStream.outputMode("append").option("checkpointLocation", os.path.join(out, "checkpoint"))
          .foreachBatch(merge).trigger(availableNow=True).start())
     q.awaitTermination()
-    last = max(_epochs(spark, parts))
+    last = max(versions(spark, parts))
     p = spark.read.parquet(os.path.join(parts, f"epoch={last}"))
     return p.groupBy("window_start").agg(
         F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("links"),
         (F.max("rows") / F.sum("rows")).cast("double").alias("pinned_share"),
     ).select(F.col("window_start").cast("timestamp_ntz"), "rows", "links", "pinned_share")
 
-
-def _epochs(spark: SparkSession, parts: str) -> list[int]:
-    try:
-        return [int(r["epoch"]) for r in spark.read.parquet(parts).select("epoch").distinct().collect()]
-    except Exception:
-        return []

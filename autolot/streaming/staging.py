@@ -22,17 +22,11 @@ from autolot.operators.raw import winning_rows
 from autolot.operators.staging import load_time_fn, new_link_ids, staging_values
 from autolot.plans.loads import good_of, rejects_of, tag_raw
 from autolot.schemas import RAW_SCHEMA, STAGING_COLUMNS
-from autolot.streaming.paths import stream_source
+from autolot.streaming.paths import stream_source, versions
 
 STATE_COLUMNS = STAGING_COLUMNS + ["batch_id", "source_seq"]
 
 
-def _versions(spark: SparkSession, p: str) -> list[int]:
-    if not os.path.isdir(p):
-        return []
-    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(p) if d.startswith("epoch="))
-
-
 def merge_batch(state: DataFrame, micro: DataFrame, load_ts) -> DataFrame:
     """State after one micro-batch of conformed, tagged raw rows."""
     lt = load_time_fn(load_ts)
@@ -58,7 +52,7 @@ def merge_batch(state: DataFrame, micro: DataFrame, load_ts) -> DataFrame:
 def raw_to_staging_stream(spark: SparkSession, raw_path: str, staging: DataFrame, out: str,
                           load_ts=None, max_files: int | None = None) -> DataFrame:
     """Run the stream over what has landed under `raw_path`; returns the final staging state."""
-    src, opts = stream_source(raw_path)
+    src, opts = stream_source(spark, raw_path)
     reader = spark.readStream.schema(RAW_SCHEMA).options(**opts)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -72,7 +66,7 @@ def raw_to_staging_stream(spark: SparkSession, raw_path: str, staging: DataFrame
         s = batch.sparkSession
         tagged = tag_raw(batch)
         rejects_of(tagged).write.mode("overwrite").parquet(os.path.join(rejects_root, f"epoch={epoch}"))
-        before = [v for v in _versions(s, state_root) if v < epoch]
+        before = [v for v in versions(s, state_root) if v < epoch]
         state = s.read.parquet(os.path.join(state_root, f"epoch={before[-1]}")) if before else initial
         merge_batch(state, tagged, load_ts).write.mode("overwrite").parquet(
             os.path.join(state_root, f"epoch={epoch}"))
@@ -80,7 +74,7 @@ def raw_to_staging_stream(spark: SparkSession, raw_path: str, staging: DataFrame
     q = (raw.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
          .foreachBatch(apply).trigger(availableNow=True).start())
     q.awaitTermination()
-    versions = _versions(spark, state_root)
-    if not versions:
+    stored = versions(spark, state_root)
+    if not stored:
         return initial
-    return spark.read.parquet(os.path.join(state_root, f"epoch={versions[-1]}"))
+    return spark.read.parquet(os.path.join(state_root, f"epoch={stored[-1]}"))

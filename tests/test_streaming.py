@@ -5,6 +5,8 @@ import os
 import tempfile
 import uuid
 
+import pytest
+
 from autolot.operators import runlog as RL
 from autolot.operators.staging import empty_staging
 from autolot.plans import loads as L
@@ -21,7 +23,8 @@ def _land(df, folder, order_col):
     return folder
 
 
-def test_stream_staging_matches_batch_with_late_and_repeated_rows(spark):
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_stream_staging_matches_batch_with_late_and_repeated_rows(spark, scheme):
     # Batch 2's rows arrive first, batch 1's later, and one row arrives twice.
     rows = ROWS + [ROWS[0]]
     raw = raw_frame(spark, rows)
@@ -35,7 +38,7 @@ def test_stream_staging_matches_batch_with_late_and_repeated_rows(spark):
     files = sorted(raw.collect(), key=lambda r: r.landed_at)
     for i, r in enumerate(files):
         spark.createDataFrame([r], raw.schema).coalesce(1).write.parquet(os.path.join(landed, f"f{i:03d}.parquet"))
-    got = raw_to_staging_stream(spark, os.path.join(landed, "*"), empty_staging(spark), os.path.join(base, "out"),
+    got = raw_to_staging_stream(spark, os.path.join(landed, "*"), empty_staging(spark), scheme + os.path.join(base, "out"),
                                 load_ts=dt.datetime(2024, 3, 10), max_files=1)
     want = L.apply_raw(empty_staging(spark), raw, load_ts=dt.datetime(2024, 3, 10))
     cols = ["link", "price", "posted_date", "views", "km", "model", "location", "exterior_color"]
