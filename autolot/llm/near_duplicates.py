@@ -7,9 +7,11 @@ registers of a band become candidates. A joint likelihood over all registers and
 sizes discards the hopeless ones; full shingle sets decide on the rest.
 
 A group of thousands of copies never makes all its pairs. Equal sets become one class
-first. In each bucket all members are compared with the smallest ones only; members that
-are still in different groups are compared with the next smallest, and so on until no
-bucket holds two groups that could be linked.
+first, and each text is compared with the smallest one of its buckets only. Texts whose
+buckets then still hold different groups are compared further, by their rarest shingles:
+similar sets have one of these in common, while texts that only quote the same passage
+do not. Of each rare shingle all holders are compared with a few, and those still in
+different groups with more, until no shingle has two groups that could be linked.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autolot.llm import words
@@ -35,7 +37,7 @@ STEP = np.log(1.001)
 # For estimates, the first registers do: at a similarity of 0.75 they deviate by 0.038, a fifth of the margin.
 ESTIMATE_REGISTERS = 128
 MARGIN = 0.2
-BROADCAST_ROWS = 2_000_000
+BROADCAST_VALUES = 2_000_000  # of eight bytes
 NO_ID = 2**63 - 1
 
 
@@ -128,9 +130,9 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest and the whole shingle set of each document."""
     for batch in batches:
         for part in words.slices(batch, "text"):
-            sets = [s.tobytes() for s in shingle_sets(*words.buffers(part.column("text")))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                                              pa.array(sets, pa.binary())], names=["doc_id", "digest", "shingles"])
+            sets = shingle_sets(*words.buffers(part.column("text")))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                                              pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "digest", "shingles"])
 
 
 class Workspace:
@@ -145,24 +147,56 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def small(self, df: DataFrame) -> DataFrame:
-        """A stored table for the lesser side of a join: sent to all tasks if it has few rows."""
+    def small(self, df: DataFrame, row_values: Column | None = None) -> DataFrame:
+        """A stored table for the lesser side of a join: sent to all tasks if it has few values (one a row by default)."""
         df = self.stored(df)
-        return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+        n_values = df.agg(F.sum(F.lit(1) if row_values is None else row_values)).first()[0] or 0
+        return F.broadcast(df) if n_values <= BROADCAST_VALUES else df
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """The pairs (a, b) of nodes whose shingle sets are similar enough."""
-    likely = F.pandas_udf(lambda a, b, n, m: estimated(a, b, n, m), "double")
+def likely(pairs: DataFrame, nodes: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The pairs (a, b) of nodes that set sizes and registers leave possible."""
+    estimate_of = F.pandas_udf(lambda a, b, n, m: estimated(a, b, n, m), "double")
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("registers").alias(f"r{name}"), F.col("n_shingles").alias(f"n{name}"))
-    close = work.stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-                        .filter(likely("ra", "rb", "na", "nb") >= percent / 100 - MARGIN).select("a", "b").distinct())
-    wanted = work.small(close.select("a").unionAll(close.select("b")).distinct().withColumnRenamed("a", "node"))
-    named = docs.withColumnRenamed("doc_id", "node").join(wanted, "node").withColumnRenamed("node", "doc_id")
-    sets = work.stored(named.mapInArrow(full_sets, "doc_id long, digest binary, shingles binary").dropDuplicates(["doc_id", "digest"]).select(F.col("doc_id").alias("node"), "shingles"))
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    return work.stored(sized.filter(estimate_of("ra", "rb", "na", "nb") >= percent / 100 - MARGIN).select("a", "b").distinct())
+
+
+def sets_of(wanted: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
+    """node, digest and shingles of the wanted nodes."""
+    named = docs.join(work.small(wanted.distinct().withColumnRenamed("node", "doc_id")), "doc_id").select("doc_id", "text")
+    return work.small(named.mapInArrow(full_sets, "node long, digest binary, shingles array<long>").dropDuplicates(["node", "digest"]), F.size("shingles"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose shingle sets are similar enough."""
     similar = F.pandas_udf(lambda a, b: enough(a, b, percent), "boolean")
     whole = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"s{name}"))
-    return close.join(whole("a"), "a").join(whole("b"), "b").filter(similar("sa", "sb")).select("a", "b").distinct()
+    return pairs.join(whole("a"), "a").join(whole("b"), "b").filter(similar("sa", "sb")).select("a", "b").distinct()
+
+
+def rare_shingles(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """(bucket, node, n, key): each set's rarest shingles, as far as other sets have them too.
+
+    With all shingles in one order, rarest first, the larger of two sets that are similar
+    enough has one of the smaller set's first (100 - percent) / (100 + percent) + 1 among
+    its own first (100 - percent) % + 1. The former are marked as key; n is the set's size.
+    """
+    each = sets.select("node", "digest", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    shared = work.small(each.groupBy("bucket").agg(F.count("*").alias("holders")).filter("holders > 1"))
+    known = each.join(shared, "bucket").groupBy("node", "digest", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "bucket"))).alias("known"))
+    alone, left = F.col("n") - F.size("known"), (100 - percent) * F.col("n")
+    first = F.slice("known", F.lit(1), F.greatest(F.floor(left / 100) + 1 - alone, F.lit(0)).cast("int"))
+    placed = known.select("node", "n", (F.floor(left / (100 + percent)) + 1 - alone).alias("keys"), F.posexplode(first).alias("at", "k"))
+    return work.stored(placed.groupBy("k.bucket", "node", "n").agg(F.max(F.col("at") < F.col("keys")).alias("key")))
+
+
+def undecided(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+    """Members of buckets that hold several groups and a key, with their component and the bucket's largest."""
+    grouped = members.join(groups, "node", "left").select(*members.columns, F.coalesce("component", "node").alias("component"))
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.max("key").alias("key"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("groups"), F.max("key").alias("any"))
+    return work.stored(grouped.join(work.small(mixed.filter("groups > 1 and any").select("bucket", "largest")), "bucket"))
 
 
 def estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -172,10 +206,10 @@ def estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
 
 
 def enough(a: pd.Series, b: pd.Series, percent: int) -> pd.Series:
-    """Whether packed sets have an intersection of at least `percent` of their union."""
-    def one(x: bytes, y: bytes) -> bool:
-        both = (len(x) + len(y)) // 8
-        common = both - len(np.unique(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])))
+    """Whether sets have an intersection of at least `percent` of their union."""
+    def one(x: np.ndarray, y: np.ndarray) -> bool:
+        both = len(x) + len(y)
+        common = both - len(np.unique(np.concatenate([x, y])))
         return 100 * common >= percent * (both - common)
 
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
@@ -207,35 +241,36 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = work.stored(buckets.join(shared, "bucket"))
     # First each node is compared with its smallest candidate only, which joins most copies.
     pairs = work.stored(members.filter("low < node").groupBy("node").agg(F.min("low").alias("a")).select("a", F.col("node").alias("b")))
-    members = members.select("bucket", "node").distinct()
-    links = groups = None
+    close = likely(pairs, nodes, percent, work)
+    sets = sets_of(close.select(F.explode(F.array("a", "b")).alias("node")), docs, work)
+    links = work.stored(confirmed(close, sets, percent))
+    groups = work.stored(connected_components(links))
+
+    # What is left to compare are nodes of different groups that share a bucket.
+    sets = sets_of(undecided(members.select("bucket", "node", F.lit(True).alias("key")), groups, work).select("node"), docs, work)
+    members = rare_shingles(sets, percent, work)
+    nodes = work.small(nodes.select("node", "n_shingles", "registers").join(sets.select("node"), "node", "left_semi"), F.lit(ESTIMATE_REGISTERS // 4))
     tried, n_pivots = pairs, 4
     while True:
-        if not pairs.isEmpty():
-            found = verified(pairs, nodes, docs, percent, work)
-            links = work.stored(found if links is None else links.unionAll(found))
-            groups = work.stored(connected_components(links))
-        if groups is None:
-            break
-        # What is left to compare are nodes of different groups that share a bucket.
-        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        mixed = work.small(sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups")).filter("groups > 1").drop("groups"))
-        rest = work.stored(grouped.join(mixed, "bucket"))
+        rest = undecided(members, groups, work)
         if rest.isEmpty():
             break
-        # All others are compared with some of a bucket's largest group, and in later rounds with
-        # more of them. The row limit also holds before the shuffle, so a large bucket sends few rows.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component") != F.col("largest"), "node"))
-        pivots = work.small(rest.withColumn("place", place).filter(F.col("place") <= n_pivots).select("bucket", F.col("node").alias("pivot"), F.col("component").alias("group")))
-        compared = rest.join(pivots, "bucket").filter("component != group").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        # All others are compared with some of a bucket's keys, those of its largest group first, and in
+        # later rounds with more. The row limit also holds before the shuffle, so a large bucket sends few rows.
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component") != F.col("largest"), "node", "n"))
+        pivots = work.small(rest.filter("key").withColumn("place", place).filter(F.col("place") <= n_pivots).select(
+            "bucket", F.col("node").alias("pivot"), F.col("n").alias("size"), F.col("component").alias("group")))
+        compared = rest.join(pivots, "bucket").filter("component != group and (size <= n or key)").select(
+            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         pairs = work.stored(compared.join(tried, ["a", "b"], "left_anti"))
         tried = tried.unionAll(pairs)
-        members = rest.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
+        members = rest.join(pivots.select("bucket", F.col("pivot").alias("node"), F.col("size").alias("n")), ["bucket", "node", "n"], "left_anti").select("bucket", "node", "n", "key")
         n_pivots *= 4
-    grouped = classes
-    if links is not None:
-        grouped = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
+        found = work.stored(confirmed(likely(pairs, nodes, percent, work), sets, percent))
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            groups = work.stored(connected_components(links))
+    grouped = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
     labelled = measured.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
     return labelled.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
                            F.nullif(F.coalesce("node", "doc_id"), F.lit(NO_ID)).alias("component_id"))
