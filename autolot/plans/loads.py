@@ -336,7 +336,8 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
 
     Starts after the last complete batch in `root` (or from `staging` as
     batch 0 in an empty warehouse), appends one fact snapshot per batch and
-    returns the per-batch report (see batch_report).
+    returns the per-batch report (see batch_report). With nothing left to
+    apply, the stored report is returned and no table changes.
     """
     lt = load_time_fn(load_ts)
     if after == "auto":
@@ -360,6 +361,8 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
         lt = _with_initial(lt, init_ts)
     # Parse and tag raw rows once; everything after reads the stored result.
     todo_ids = sorted(int(r["batch_id"]) for r in todo.select("batch_id").distinct().collect())
+    if after is not None and not todo_ids:
+        return batch_report(spark, root)
     nb = max(1, len(todo_ids))
     spread = store.spread_for(todo.count() / nb)
     ppath = store.path(root, "parsed_raw")

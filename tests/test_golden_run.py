@@ -114,6 +114,8 @@ def test_resume_after_stop_matches_uninterrupted(spark, golden):
                          stop_before="fact")
     resumed = L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
     assert sorted(resumed.collect()) == sorted(report.collect())
+    nothing_left = L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
+    assert sorted(nothing_left.collect()) == sorted(report.collect())
 
 
 def test_retry_last_batch_changes_nothing(spark):
