@@ -7,11 +7,11 @@ registers of a band become candidates. A joint likelihood over all registers and
 sizes discards the hopeless ones; full shingle sets decide on the rest.
 
 A group of thousands of copies never makes all its pairs. Equal sets become one class
-first, and each text is compared with the smallest one of its buckets only. Texts whose
-buckets then still hold different groups are compared further, by their rarest shingles:
-similar sets have one of these in common, while texts that only quote the same passage
-do not. Of each rare shingle all holders are compared with a few, and those still in
-different groups with more, until no shingle has two groups that could be linked.
+first, and each text is compared with the smallest one of its buckets only, which joins
+most copies. Where a bucket then still holds several groups, tasks compare the members of
+different groups by two bits of every register, in blocks of bounded size, and return only
+the pairs that may be similar enough. This last comparison grows with the square of a
+crowd of texts that resemble each other but are not near-duplicates.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolot.llm import words
@@ -39,6 +39,8 @@ ESTIMATE_REGISTERS = 128
 MARGIN = 0.2
 BROADCAST_VALUES = 2_000_000  # of eight bytes
 NO_ID = 2**63 - 1
+BLOCK_NODES = 2_000
+PAIRS_AT_ONCE = 200_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -108,8 +110,13 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return most / (size_a + size_b - most)
 
 
+def low_bits(registers: np.ndarray) -> np.ndarray:
+    """The two lowest bits of each register, packed; unequal registers agree in each with a chance of one half."""
+    return np.packbits(np.concatenate([registers & 1, registers >> 1 & 1], axis=1).astype(bool), axis=1)
+
+
 def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest, registers and band buckets of each document."""
+    """Set size, set digest, registers, their low bits and band buckets of each document."""
     n_bands = REGISTERS // BAND_ROWS
     factors = words.mix(np.arange(1, n_bands * BAND_ROWS + 1, dtype=np.uint64)).reshape(n_bands, BAND_ROWS) | np.uint64(1)
     for batch in batches:
@@ -123,7 +130,8 @@ def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([r.tobytes() for r in registers[:, :ESTIMATE_REGISTERS]], pa.binary()),
-                pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel()))], names=["doc_id", "n_shingles", "digest", "registers", "buckets"])
+                pa.array([b.tobytes() for b in low_bits(registers)], pa.binary()),
+                pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel()))], names=["doc_id", "n_shingles", "digest", "registers", "bits", "buckets"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,28 +183,72 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(whole("a"), "a").join(whole("b"), "b").filter(similar("sa", "sb")).select("a", "b").distinct()
 
 
-def rare_shingles(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """(bucket, node, n, key): each set's rarest shingles, as far as other sets have them too.
+def cells(members: DataFrame, groups: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Members of buckets that hold several groups, dealt to cells of at most about two blocks.
 
-    With all shingles in one order, rarest first, the larger of two sets that are similar
-    enough has one of the smaller set's first (100 - percent) / (100 + percent) + 1 among
-    its own first (100 - percent) % + 1. The former are marked as key; n is the set's size.
+    Members outside a bucket's largest group stand on the left of a cell, all members on the
+    right. Every left block meets every right block in one cell, so that members of the
+    largest group, which need no comparison with each other, are copied once a left block.
     """
-    each = sets.select("node", "digest", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
-    shared = work.small(each.groupBy("bucket").agg(F.count("*").alias("holders")).filter("holders > 1"))
-    known = each.join(shared, "bucket").groupBy("node", "digest", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "bucket"))).alias("known"))
-    alone, left = F.col("n") - F.size("known"), (100 - percent) * F.col("n")
-    first = F.slice("known", F.lit(1), F.greatest(F.floor(left / 100) + 1 - alone, F.lit(0)).cast("int"))
-    placed = known.select("node", "n", (F.floor(left / (100 + percent)) + 1 - alone).alias("keys"), F.posexplode(first).alias("at", "k"))
-    return work.stored(placed.groupBy("k.bucket", "node", "n").agg(F.max(F.col("at") < F.col("keys")).alias("key")))
+    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most")).filter("all > most")
+    blocks = lambda n: F.ceil(n / BLOCK_NODES).cast("int")
+    dealt = grouped.join(work.small(mixed.select("bucket", "largest", blocks(F.col("all") - F.col("most")).alias("lefts"), blocks(F.col("all")).alias("rights"))), "bucket")
+    dealt = dealt.withColumn("other", F.col("component") != F.col("largest")).withColumn(
+        "i", F.pmod(F.xxhash64("node"), "lefts").cast("int")).withColumn("j", F.pmod(F.xxhash64("node", F.lit(1)), "rights").cast("int"))
+    row = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda j: F.struct(F.col("i").alias("i"), j.alias("j")))
+    column = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda i: F.struct(i.alias("i"), F.col("j").alias("j")))
+    placed = dealt.select("*", F.explode(F.when(F.col("other"), F.array_union(row, column)).otherwise(column)).alias("at"))
+    placed = placed.select(F.xxhash64("bucket", "at.i", "at.j").alias("cell"), "node", "component", "other",
+                           (F.col("other") & (F.col("at.i") == F.col("i"))).alias("left"), (F.col("at.j") == F.col("j")).alias("right"))
+    return placed.join(nodes.select("node", "n_shingles", "bits"), "node").repartition("cell").sortWithinPartitions("cell")
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by cell, cut only between cells."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            cell = batch.column("cell").to_numpy()
+            cut = int(np.searchsorted(cell, cell[-1]))
+            if cut:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def undecided(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
-    """Members of buckets that hold several groups and a key, with their component and the bucket's largest."""
-    grouped = members.join(groups, "node", "left").select(*members.columns, F.coalesce("component", "node").alias("component"))
-    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.max("key").alias("key"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("groups"), F.max("key").alias("any"))
-    return work.stored(grouped.join(work.small(mixed.filter("groups > 1 and any").select("bucket", "largest")), "bucket"))
+def likely_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of a cell's left and right nodes, of different groups, that set sizes and register bits leave possible.
+
+    The least agreement lies five standard deviations below that of sets just similar enough.
+    """
+    bound = percent / 100
+    bound -= 5 * np.sqrt((1 - bound) * (bound + 0.5) / REGISTERS)
+    most_unequal = int((1 - bound) * REGISTERS)
+    for table in whole_cells(batches):
+        cell, node, component, size, other, left, right = (table.column(c).to_numpy() for c in ("cell", "node", "component", "n_shingles", "other", "left", "right"))
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(cell), -1)
+        left, right = np.flatnonzero(left), np.flatnonzero(right)
+        first = np.searchsorted(cell[right], cell[left], "left")
+        n_right = np.searchsorted(cell[right], cell[left], "right") - first
+        done = np.cumsum(n_right)
+        at = 0
+        while at < len(left):
+            to = max(at + 1, int(np.searchsorted(done, (done[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
+            n = n_right[at:to]
+            a = np.repeat(left[at:to], n)
+            b = right[np.arange(len(a)) + np.repeat(first[at:to] - np.cumsum(n) + n, n)]
+            # Two nodes outside the largest group meet twice; the smaller one on the left counts.
+            open_pairs = (component[a] != component[b]) & (~other[b] | (node[a] < node[b])) & (
+                100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+            a, b = a[open_pairs], b[open_pairs]
+            near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64) <= most_unequal
+            a, b = node[a[near]], node[b[near]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            at = to
 
 
 def estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -228,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     work = Workspace(docs)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    measured = work.stored(docs.mapInArrow(features, "doc_id long, n_shingles long, digest binary, registers binary, buckets array<long>"))
+    measured = work.stored(docs.mapInArrow(features, "doc_id long, n_shingles long, digest binary, registers binary, bits binary, buckets array<long>"))
 
     # One node for each distinct set, named by the smallest document that has it.
     rows = measured.filter("n_shingles > 0").select("doc_id", "digest")
@@ -247,29 +299,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = work.stored(connected_components(links))
 
     # What is left to compare are nodes of different groups that share a bucket.
-    sets = sets_of(undecided(members.select("bucket", "node", F.lit(True).alias("key")), groups, work).select("node"), docs, work)
-    members = rare_shingles(sets, percent, work)
-    nodes = work.small(nodes.select("node", "n_shingles", "registers").join(sets.select("node"), "node", "left_semi"), F.lit(ESTIMATE_REGISTERS // 4))
-    tried, n_pivots = pairs, 4
-    while True:
-        rest = undecided(members, groups, work)
-        if rest.isEmpty():
-            break
-        # All others are compared with some of a bucket's keys, those of its largest group first, and in
-        # later rounds with more. The row limit also holds before the shuffle, so a large bucket sends few rows.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component") != F.col("largest"), "node", "n"))
-        pivots = work.small(rest.filter("key").withColumn("place", place).filter(F.col("place") <= n_pivots).select(
-            "bucket", F.col("node").alias("pivot"), F.col("n").alias("size"), F.col("component").alias("group")))
-        compared = rest.join(pivots, "bucket").filter("component != group and (size <= n or key)").select(
-            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        pairs = work.stored(compared.join(tried, ["a", "b"], "left_anti"))
-        tried = tried.unionAll(pairs)
-        members = rest.join(pivots.select("bucket", F.col("pivot").alias("node"), F.col("size").alias("n")), ["bucket", "node", "n"], "left_anti").select("bucket", "node", "n", "key")
-        n_pivots *= 4
-        found = work.stored(confirmed(likely(pairs, nodes, percent, work), sets, percent))
-        if not found.isEmpty():
-            links = links.unionAll(found)
-            groups = work.stored(connected_components(links))
+    compare = lambda batches: likely_in_cells(batches, percent)
+    close = work.stored(cells(members, groups, nodes, work).mapInArrow(compare, "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
+    sets = sets_of(close.select(F.explode(F.array("a", "b")).alias("node")), docs, work)
+    found = work.stored(confirmed(close, sets, percent))
+    if not found.isEmpty():
+        groups = work.stored(connected_components(links.unionAll(found)))
     grouped = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
     labelled = measured.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
     return labelled.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
