@@ -639,7 +639,7 @@ def retry_batch(spark: SparkSession, root: str) -> DataFrame:
     out = _replayed(spark, root)
     L.refresh_marts(spark, out, version="v1")
     last = store.last_completed(spark, out)
-    prev = L._previous_batch(spark, out, last)
+    prev = store.last_completed(spark, out, before=last)
     L.replay_batches(spark, _raw(spark, root), _staging(spark, root), out, after=prev,
                      first_day=last, last_day=last)
     L.refresh_marts(spark, out, version="v2")

@@ -86,26 +86,25 @@ def load_staging(spark: SparkSession, raw: DataFrame, staging: DataFrame, root:
     nb = max(1, len(ids))
     spread = store.spread_for(n_raw / nb)
     # Parse and tag raw rows once; rejects, counts and the upsert read the stored result.
-    ppath = store.path(root, "parsed_raw")
-    store.write_batches(tag_raw(raw), ppath, spread, "link", nb)
-    tagged = spark.read.parquet(ppath).filter(F.col("batch_id").isin(*ids)) if ids else tag_raw(raw)
-    store.write_batches(rejects_of(tagged), store.path(root, "rejects"), spread, "link", nb)
+    attempt = store.new_attempt()
+    tagged = store.write_batches(tag_raw(raw), root, "parsed_raw", attempt, spread, "link", nb)
+    store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "link", nb)
     counts = tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count("reason").alias("rows_rejected"),
     ).withColumn("rows_loaded", F.col("rows_read") - F.col("rows_rejected"))
-    store.write_batches(counts, store.path(root, "batch_counts"), batches=nb)
+    store.write_batches(counts, root, "batch_counts", attempt, batches=nb)
     last = ids[-1] if ids else None
     new = upsert(staging, winning_rows(good_of(tagged)), load_ts)
     version = last if last is not None else 0
     spread = store.spread_for(staging.count() + n_raw)
-    store.write_batches(new.withColumn("batch_id", F.lit(version).cast("long")), store.path(root, "staging"),
-                        spread, "link")
+    written = store.write_batches(new.withColumn("batch_id", F.lit(version).cast("long")), root, "staging", attempt,
+                                  spread, "link")
     batches = counts.select("batch_id").unionByName(
         spark.range(1).select(F.lit(version).cast("long").alias("batch_id"))
     ).distinct()
-    store.mark_complete(spark, root, batches, _dt.datetime(2000, 1, 1))
-    return spark.read.parquet(store.path(root, "staging")).filter(F.col("batch_id") == version).select(*STAGING_COLUMNS)
+    store.mark_complete(spark, root, batches, attempt)
+    return written.select(*STAGING_COLUMNS)
 
 
 # -------------------------------------------------------------- snapshots
@@ -174,12 +173,13 @@ def dims_as_of(spark: SparkSession, root: str, after: int | None) -> dict[str, D
     member versions and keys of completed batches up to `after`.
     """
     out = {}
+    attempt = store.completed(spark, root).get(after)
     for dim, (_, attrs) in DIMENSIONS.items():
         if after is None:
             out[dim] = W.empty_dimension(spark, dim)
             continue
-        state_path = store.path(root, "dim_state", dim, f"batch_id={after}")
-        if store.exists(spark, state_path) and after in store.completed_ids(spark, root):
+        state_path = store.path(root, "dim_state", dim, f"attempt={attempt}", f"batch_id={after}")
+        if store.exists(spark, state_path):
             out[dim] = spark.read.parquet(state_path)
             continue
         v = store.read_batches(spark, root, f"dim_versions/{dim}", upto=after)
@@ -199,7 +199,7 @@ def current_dims(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return dims_as_of(spark, root, store.last_completed(spark, root))
 
 
-def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, after: int | None, load_ts,
+def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, attempt: str, after: int | None, load_ts,
                    stop_before: str | None = None, batch_ids: DataFrame | None = None) -> dict[str, DataFrame]:
     """Load staging snapshots (one or many batches) into dimensions and fact.
 
@@ -210,35 +210,30 @@ def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, after: int
     write at which to stop, to exercise recovery.
     """
     lt = load_time_fn(load_ts)
-    spath = store.path(root, "staging")
     bound = getattr(snaps, "rows_per_batch_bound", None)
     spread = store.spread_for(bound if bound is not None else snaps.count())
     if batch_ids is None:
         batch_ids = snaps.select("batch_id").distinct()
     ids = sorted(int(r["batch_id"]) for r in batch_ids.select("batch_id").distinct().collect())
     nb = len(ids)
-    store.write_batches(snaps.select("batch_id", *STAGING_COLUMNS), spath, spread, "link", nb)
+    snaps = store.write_batches(snaps.select("batch_id", *STAGING_COLUMNS), root, "staging", attempt, spread, "link", nb)
     if stop_before == "dimensions":
         raise InterruptedError("stopped before dimensions")
     last = ids[-1]
-    snaps = spark.read.parquet(spath).filter(F.col("batch_id").isin(*ids))
     prep = W.prepare(snaps)
     prior = dims_as_of(spark, root, after)
 
     def load_dimension(dim: str) -> DataFrame:
-        vpath = store.path(root, "dim_versions", dim)
-        store.write_batches(W.dimension_versions(prep, dim, prior[dim], lt), vpath, spread, "business_key", nb)
-        written = spark.read.parquet(vpath).filter(F.col("batch_id").isin(*ids))
+        written = store.write_batches(W.dimension_versions(prep, dim, prior[dim], lt), root, f"dim_versions/{dim}", attempt,
+                                      spread, "business_key", nb)
         start = 0 if after is None else W.max_key(prior[dim], "surrogate_key")
         new_keys = W.new_surrogate_keys(written, start)
-        kpath = store.path(root, "dim_keys", dim)
-        store.write_batches(
-            new_keys.join(written.filter("is_new").select("business_key", "batch_id"), "business_key"), kpath,
-            spread, "business_key", nb)
-        keys = spark.read.parquet(kpath).filter(F.col("batch_id").isin(*ids)).select("business_key", "surrogate_key")
+        keys = store.write_batches(
+            new_keys.join(written.filter("is_new").select("business_key", "batch_id"), "business_key"), root,
+            f"dim_keys/{dim}", attempt, spread, "business_key", nb).select("business_key", "surrogate_key")
         state = W.apply_versions(prior[dim], written, keys, dim)
-        state_path = store.path(root, "dim_state", dim, f"batch_id={last}")
-        state.write.mode("overwrite").parquet(state_path)
+        state_path = store.path(root, "dim_state", dim, f"attempt={attempt}", f"batch_id={last}")
+        state.write.parquet(state_path)
         return spark.read.parquet(state_path)
 
     dims = dict(zip(DIMENSIONS, in_parallel([lambda d=d: load_dimension(d) for d in DIMENSIONS])))
@@ -247,23 +242,21 @@ def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, after: int
     fact_prev = None if after is None else store.read_batches(spark, root, "fact", upto=after)
     fact_start = 0 if fact_prev is None else W.max_key(fact_prev, "fact_id")
     fact = W.fact_rows(W.attach_keys(prep, dims), lt, fact_start)
-    fpath = store.path(root, "fact")
-    store.write_batches(fact, fpath, spread, "link", nb)
-    fact = spark.read.parquet(fpath).filter(F.col("batch_id").isin(*ids))
+    fact = store.write_batches(fact, root, "fact", attempt, spread, "link", nb)
     bad = W.check_foreign_keys(fact, dims).limit(1).count()
     if bad:
         raise LoadError("fact rows point to missing dimension members")
-    return {"fact": fact, **dims}
+    return {"fact": fact, "staging": snaps, **dims}
 
 
 def load_warehouse(spark: SparkSession, staging: DataFrame, root: str, batch_id: int = 1, load_ts=None) -> DataFrame:
     """Load a staging table as one batch; returns the fact rows with business keys."""
-    after = store.last_completed(spark, root)
+    after = store.last_completed(spark, root, before=batch_id)
+    attempt = store.new_attempt()
+    batch = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
     snaps = staging.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if after is not None and after >= batch_id:
-        after = _previous_batch(spark, root, batch_id)
-    out = load_snapshots(spark, snaps, root, after, load_ts)
-    store.mark_complete(spark, root, snaps.select("batch_id").distinct(), _dt.datetime(2000, 1, 1))
+    out = load_snapshots(spark, snaps, root, attempt, after, load_ts, batch_ids=batch)
+    store.mark_complete(spark, root, batch, attempt)
     return fact_with_business_keys(out["fact"], out)
 
 
@@ -276,12 +269,6 @@ def fact_with_business_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> Data
     return out
 
 
-def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    row = store.completed_batches(spark, root).filter(F.col("batch_id") < batch_id).agg(
-        F.max("batch_id").alias("m")).first()
-    return None if row["m"] is None else int(row["m"])
-
-
 # ------------------------------------------------------------------ marts
 
 
@@ -302,7 +289,7 @@ def refresh_marts(spark: SparkSession, root: str, refreshed_at=None, version: st
     folder; only after all five are written is the version published, so a
     failure leaves the previous marts live. Returns the published marts.
     """
-    refreshed_at = refreshed_at or _dt.datetime(2000, 1, 1)
+    refreshed_at = refreshed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     fact = store.read_batches(spark, root, "fact")
     if fact is None:
         raise LoadError("no fact table to build marts from")
@@ -345,7 +332,7 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
     todo = raw
     if after is not None:
         todo = todo.filter(F.col("batch_id") > after)
-        state = spark.read.parquet(store.path(root, "staging")).filter(F.col("batch_id") == after).select(*STAGING_COLUMNS)
+        state = store.read_batches(spark, root, "staging").filter(F.col("batch_id") == after).select(*STAGING_COLUMNS)
     else:
         state = staging.select(*STAGING_COLUMNS)
     if first_day is not None:
@@ -365,19 +352,14 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
         return batch_report(spark, root)
     nb = max(1, len(todo_ids))
     spread = store.spread_for(todo.count() / nb)
-    ppath = store.path(root, "parsed_raw")
-    if todo_ids:
-        store.write_batches(tag_raw(todo), ppath, spread, "link", nb)
-        tagged = spark.read.parquet(ppath).filter(F.col("batch_id").isin(*todo_ids))
-    else:
-        tagged = tag_raw(todo)
-    store.write_batches(rejects_of(tagged), store.path(root, "rejects"), spread, "link", nb)
+    attempt = store.new_attempt()
+    tagged = store.write_batches(tag_raw(todo), root, "parsed_raw", attempt, spread, "link", nb)
+    store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "link", nb)
     snaps, bidx = staging_snapshots(state, tagged, lt, extra)
-    out = load_snapshots(spark, snaps, root, after, lt, stop_before=stop_before, batch_ids=bidx)
-    counts = batch_counts(spark, tagged, root, bidx, state)
-    store.write_batches(counts, store.path(root, "batch_counts"), batches=nb)
-    store.mark_complete(spark, root, bidx.select("batch_id"), _dt.datetime(2000, 1, 1))
-    del out
+    out = load_snapshots(spark, snaps, root, attempt, after, lt, stop_before=stop_before, batch_ids=bidx)
+    counts = batch_counts(tagged, out["fact"], out["staging"], bidx, state)
+    store.write_batches(counts, root, "batch_counts", attempt, batches=nb)
+    store.mark_complete(spark, root, bidx.select("batch_id"), attempt)
     return batch_report(spark, root)
 
 
@@ -385,15 +367,13 @@ def _with_initial(lt, init_ts):
     return lambda b: F.when(b == 0, F.lit(init_ts).cast("timestamp_ntz")).otherwise(lt(b))
 
 
-def batch_counts(spark: SparkSession, tagged: DataFrame, root: str, bidx: DataFrame, state: DataFrame) -> DataFrame:
+def batch_counts(tagged: DataFrame, fact: DataFrame, staging: DataFrame, bidx: DataFrame, state: DataFrame) -> DataFrame:
     """Per-batch counts, from the raw rows and the tables just written."""
     read = tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count("reason").alias("rows_rejected"))
-    fact = spark.read.parquet(store.path(root, "fact")).join(bidx.select("batch_id"), "batch_id", "left_semi")
     fc = fact.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count("price").alias("priced_rows"))
-    stg = spark.read.parquet(store.path(root, "staging")).join(bidx.select("batch_id"), "batch_id", "left_semi")
-    sc = stg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("staging_rows"))
+    sc = staging.groupBy("batch_id").agg(F.count(F.lit(1)).alias("staging_rows"))
     n0 = state.count()
     w = Window.orderBy("batch_id")
     out = (bidx.join(read, "batch_id", "left").join(sc, "batch_id", "left").join(fc, "batch_id", "left")

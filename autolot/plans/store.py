@@ -2,23 +2,28 @@
 
 Layout under a warehouse root:
 
-    staging/batch_id=B/        staging after batch B (every version stays readable)
-    rejects/batch_id=B/        raw rows of batch B that could not load
-    fact/batch_id=B/           fact snapshot appended by batch B
-    dim_versions/<dim>/batch_id=B/   members new or changed in batch B
-    batch_counts/batch_id=B/   rows read, rejected, loaded ... for batch B
-    batch_log/                 one row per completed batch (appended last)
-    marts/<version>/<mart>/    mart tables; marts_published/ names the live version
-
-A batch counts only once its row is in batch_log, which is written after
-all of that batch's tables; readers filter every table on completed batches,
-so partial writes of an interrupted batch are never seen, and rerunning the
-batch overwrites its partitions (dynamic partition overwrite).
+    <table>/attempt=A/batch_id=B/    rows of batch B as written by attempt A
+    <table>/_schema.json             the table's columns, so that tables without rows can be read
+    dim_state/<dim>/attempt=A/       a dimension after the last batch of attempt A
+    batch_log/                       completed (batch_id, attempt), appended last
+    marts/<version>/<mart>/          mart tables; marts_published/ names the live version
+
+Tables are staging (after each batch), rejects, batch_counts, fact, dim_versions/<dim>
+(members new or changed in a batch) and dim_keys/<dim>.
+
+Every load writes under an attempt of its own. A batch counts only once the batch log
+names it, which happens after all of its tables are written, and readers take each batch
+from the latest attempt logged for it. So a stopped load is never seen, and a rerun
+replaces everything that the batch wrote, including tables in which it now has no rows.
+Files of earlier attempts stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,7 @@ from pyspark.sql import types as T
 
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("completed_at", T.TimestampNTZType()),
 ])
 
@@ -42,36 +48,36 @@ def exists(spark: SparkSession, p: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-# Completed batch ids per warehouse root, refreshed whenever this process marks batches.
-_COMPLETED: dict[str, list[int]] = {}
+def new_attempt() -> str:
+    """A name for one load's writes; later names sort after earlier ones."""
+    return f"a{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
-def completed_ids(spark: SparkSession, root: str) -> list[int]:
-    """Sorted ids of completed batches (the batch log is one row per batch, so this is small)."""
-    if root not in _COMPLETED:
-        p = path(root, "batch_log")
-        if not exists(spark, p):
-            return []
-        ids = spark.read.schema(BATCH_LOG_SCHEMA).parquet(p).select("batch_id").distinct().collect()
-        _COMPLETED[root] = sorted(int(r["batch_id"]) for r in ids)
-    return _COMPLETED[root]
+def completed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The live attempt of every completed batch, by batch id (one row per batch, so this is small)."""
+    p = path(root, "batch_log")
+    if not exists(spark, p):
+        return {}
+    rows = spark.read.schema(BATCH_LOG_SCHEMA).parquet(p).groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
+    return {int(r["batch_id"]): r["attempt"] for r in sorted(rows)}
 
 
-def completed_batches(spark: SparkSession, root: str) -> DataFrame:
-    return spark.createDataFrame([(b,) for b in completed_ids(spark, root)], "batch_id long")
+def last_completed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The greatest completed batch id, below `before` if that is given."""
+    return max((b for b in completed(spark, root) if before is None or b < before), default=None)
 
 
-def last_completed(spark: SparkSession, root: str) -> int | None:
-    ids = completed_ids(spark, root)
-    return ids[-1] if ids else None
+def mark_complete(spark: SparkSession, root: str, batches: DataFrame, attempt: str) -> None:
+    """Make the given batches (column batch_id) of an attempt the live ones."""
+    batches.select(
+        F.col("batch_id").cast("long"), F.lit(attempt).alias("attempt"),
+        F.current_timestamp().cast("timestamp_ntz").alias("completed_at"),
+    ).coalesce(1).write.mode("append").parquet(path(root, "batch_log"))
 
 
-def mark_complete(spark: SparkSession, root: str, batches: DataFrame, completed_at) -> None:
-    """Append completion rows for the given batch ids (column batch_id)."""
-    batches.select(
-        F.col("batch_id").cast("long"), F.lit(completed_at).cast("timestamp_ntz").alias("completed_at")
-    ).write.mode("append").parquet(path(root, "batch_log"))
-    _COMPLETED.pop(root, None)
+def _schema_file(spark: SparkSession, root: str, name: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path(root, name, "_schema.json"))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 # Target rows per written file; a batch larger than this is spread over several tasks.
@@ -83,9 +89,9 @@ def spread_for(rows_per_batch: int) -> int:
     return max(1, -(-int(rows_per_batch) // ROWS_PER_FILE))
 
 
-def write_batches(df: DataFrame, p: str, spread: int = 1, key: str | None = None,
-                  batches: int | None = None) -> None:
-    """Write batch partitions, replacing only the batches present in `df`.
+def write_batches(df: DataFrame, root: str, name: str, attempt: str, spread: int = 1, key: str | None = None,
+                  batches: int | None = None) -> DataFrame:
+    """Write an attempt's rows of a table, partitioned by batch; returns them as read back.
 
     Rows are first clustered by batch and, for large batches, by a hash of
     `key` into `spread` buckets, so each batch lands as a few files of
@@ -101,15 +107,29 @@ def write_batches(df: DataFrame, p: str, spread: int = 1, key: str | None = None
         df = df.repartition(n, *parts)
     else:
         df = df.repartition(*parts)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(p))
+    p = path(root, name, f"attempt={attempt}")
+    df.write.partitionBy("batch_id").parquet(p)
+    schema = df.drop("batch_id").schema.add("batch_id", T.LongType())
+    fs, file = _schema_file(df.sparkSession, root, name)
+    out = fs.create(file, True)
+    out.write(bytearray(schema.json().encode()))
+    out.close()
+    return df.sparkSession.read.schema(schema).parquet(p)
 
 
 def read_batches(spark: SparkSession, root: str, name: str, upto: int | None = None) -> DataFrame | None:
-    """Rows of completed batches of a batch-partitioned table (None if never written)."""
-    p = path(root, name)
-    if not exists(spark, p):
+    """Rows of completed batches of a table, each from its live attempt (None if never written)."""
+    fs, file = _schema_file(spark, root, name)
+    if not fs.exists(file):
         return None
-    ids = [b for b in completed_ids(spark, root) if upto is None or b <= upto]
-    df = spark.read.parquet(p)
-    return df.filter(F.col("batch_id").isin(*ids)) if ids else df.limit(0)
+    stream = fs.open(file)
+    schema = T.StructType.fromJson(json.loads(bytes(stream.readAllBytes()).decode()))
+    stream.close()
+    batches_of: dict[str, list[int]] = {}
+    for batch, attempt in completed(spark, root).items():
+        if upto is None or batch <= upto:
+            batches_of.setdefault(attempt, []).append(batch)
+    live = F.lit(False)
+    for attempt, ids in batches_of.items():
+        live = live | ((F.col("attempt") == attempt) & F.col("batch_id").isin(*ids))
+    return spark.read.schema(schema.add("attempt", T.StringType())).parquet(path(root, name)).filter(live).drop("attempt")

@@ -61,7 +61,7 @@ def test_batches_and_ids(spark, golden):
     assert rep[1].rows_rejected == 1 and rep[1].rows_read == 7
     assert rep[1].new_links == 5 and rep[2].new_links == 1
     assert rep[1].fact_rows == 5 and rep[2].fact_rows == 6
-    staging = spark.read.parquet(store.path(root, "staging")).filter("batch_id = 2")
+    staging = store.read_batches(spark, root, "staging").filter("batch_id = 2")
     ids = {r.link: r.listing_id for r in staging.collect()}
     assert ids == {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5, "f": 6}
     rejects = store.read_batches(spark, root, "rejects").collect()
@@ -128,3 +128,40 @@ def test_retry_last_batch_changes_nothing(spark):
     assert fact_after == fact_before
     dims = L.current_dims(spark, root)
     assert dims["dim_model"].count() == 4
+
+
+def test_corrected_rerun_replaces_all_that_the_batch_wrote(spark):
+    """Batch 2 first has a reject and a new location, then neither; a stopped rerun in between changes nothing."""
+    root = new_root()
+    args = dict(load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
+    raw = raw_frame(spark)
+    second = F.col("batch_id") == 2
+    bad = raw.withColumn("posted_raw", F.when(second & (F.col("link") == "f"), "31/02/2024").otherwise(F.col("posted_raw"))).withColumn(
+        "location", F.when(second & (F.col("link") != "f"), "Elsewhere").otherwise(F.col("location")))
+    L.replay_batches(spark, bad, empty_staging(spark), root, **args)
+
+    def stored():
+        return [sorted(map(str, store.read_batches(spark, root, t).collect())) for t in ("staging", "fact", "rejects", "batch_counts")]
+
+    def second_batch():
+        places = {r.location for r in L.current_dims(spark, root)["dim_location"].collect()}
+        return [r.link for r in store.read_batches(spark, root, "rejects").filter(second).collect()], "Elsewhere" in places
+
+    assert second_batch() == (["f"], True)
+    before = stored()
+    good = raw.filter(F.col("link") != "x")
+    with pytest.raises(InterruptedError):
+        L.replay_batches(spark, good, empty_staging(spark), root, after=1, stop_before="fact", **args)
+    assert stored() == before
+    L.replay_batches(spark, good, empty_staging(spark), root, after=1, **args)
+    assert second_batch() == ([], False)
+
+
+def test_tables_without_rows(spark):
+    root = new_root()
+    assert L.load_warehouse(spark, empty_staging(spark), root, batch_id=1, load_ts=LOAD_TS).count() == 0
+    assert store.last_completed(spark, root) == 1
+    assert store.read_batches(spark, root, "fact").count() == 0
+    root = new_root()
+    assert L.load_staging(spark, raw_frame(spark).filter("link = 'a'"), empty_staging(spark), root, load_ts=LOAD_TS).count() == 1
+    assert store.read_batches(spark, root, "rejects").count() == 0
