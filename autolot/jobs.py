@@ -681,13 +681,19 @@ def stream_sightings_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_etl(spark: SparkSession, root: str, day: _dt.date | None = None) -> DataFrame:
-    """One day's run (default: the last day with list pages): extract, stage, warehouse, marts."""
-    from autolot.plans.daily import run_day, steps_frame
+    """One day's run (default: the last day with list pages): extract, stage, warehouse, marts.
+
+    Raises StepFailed, after logging it, when a step fails; later steps don't start.
+    """
+    from autolot.plans.daily import StepFailed, run_day, steps_frame
     lp = _list_pages(spark, root)
     if day is None:
         day = lp.agg(F.max(F.to_date("fetched_at")).alias("d")).first()["d"]
     out = new_work_dir(spark, "daily")
     rows = run_day(spark, lp, _detail_pages(spark, root), _staging(spark, root), out, day)
+    failed = [name for _, name, status, _ in rows if status == "FAILED"]
+    if failed:
+        raise StepFailed(f"step {failed[0]} of {day} failed; its error is in the run log under {out}")
     return steps_frame(spark, rows)
 
 
