@@ -1,10 +1,10 @@
 """Personal data in text, and the words that give it away.
 
-Patterns find email addresses, IP addresses, card and phone numbers. Words that stand
-beside one such value are then weighed by information theory: a value is as secret as the
-bits it takes to name it, and a word beside it discloses their mutual information. If that
-is nearly all of the value's bits, wherever the word appears it points to the value, so
-the word counts as personal too in the documents that hold the value.
+Patterns find email addresses, IP addresses, card and phone numbers. The words of the texts
+that hold such a value are then weighed by information theory: a value is as secret as the
+bits it takes to name it, and a word discloses their mutual information. If that is nearly
+all of the value's bits, wherever the word appears it points to the value, so the word
+counts as personal too, also in documents without the value.
 
 Everything is built from DataFrame functions. Texts are not shuffled, unless there are
 very many documents with telling words.
@@ -82,36 +82,55 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_entities", F.array_sort(F.concat(*lists))).drop(*(f"_{k}" for k in KINDS))
 
 
-def telling_terms(found: DataFrame, texts: DataFrame, disclosure: float, min_contexts: int, folder: str) -> DataFrame:
+def terms(text: str) -> Column:
+    """The distinct words of a text in lower case, without those inside email addresses."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, KINDS["email"], " ")).otherwise(F.col(text))
+    return F.filter(F.array_distinct(F.split(F.lower(plain), NOT_WORD)), lambda w: w.rlike(TERM))
+
+
+def telling_terms(found: DataFrame, texts: DataFrame, disclosure: float, folder: str) -> DataFrame:
     """(value, term): words that disclose at least the given share of a value's information.
 
-    A pair must meet in min_contexts different contexts, so that copies of one text prove
-    nothing. How common a word is, is counted over all texts.
+    Texts in which a value has the same surroundings count as copies of one text. Of the words
+    in a value's texts, some are in several of them by chance; the more of those a word's
+    frequency lets expect, the less the word discloses. In a single text every word is there
+    by chance, so that copies of one text prove nothing. How common a word is, is counted over
+    all texts.
     """
     spark = found.sparkSession
-    beside = found.select(F.explode("_entities").alias("e")).select(F.lower("e.value").alias("value"), "e.around")
-    beside = beside.groupBy("value", "around").agg(F.count("*").alias("n"))
-    terms = beside.select("value", "n", F.explode(F.array_distinct(F.split(F.lower("around"), NOT_WORD))).alias("term")).filter(F.col("term").rlike(TERM))
-    pairs = terms.groupBy("value", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("together")).filter(F.col("contexts") >= min_contexts)
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
-    values = beside.groupBy("value").agg(F.sum("n").alias("of_value"))
-
-    wanted = pairs.select("term").distinct()
-    wanted = F.broadcast(wanted) if pairs.count() <= BROADCAST_ROWS else wanted
-    words = texts.select(F.explode(F.split(F.lower("text"), NOT_WORD)).alias("term"))
-    counted = words.groupBy("term").agg(F.count("*").alias("of_term")).join(wanted, "term")
-    total = F.broadcast(texts.agg(F.sum(F.length("text")).alias("total")))  # one row
-    together, of_value, of_term, everything = (F.col(c).cast("double") for c in ("together", "of_value", "of_term", "total"))
-    secret = F.log2(everything / of_value)
-    disclosed = F.log2(together * everything / (of_value * F.greatest(of_term, together)))
-    return pairs.join(values, "value").join(counted, "term").join(total).filter(disclosed >= disclosure * secret).select("value", "term")
-
-
-def personal_data(docs: DataFrame, disclosure: float = 0.97, min_contexts: int = 3) -> DataFrame:
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+    held = found.select("_key", "_copies", "_words", F.explode("_entities").alias("e"))
+    held = held.groupBy("_key", F.lower("e.value").alias("value")).agg(F.min(F.xxhash64("e.around")).alias("text"), F.first("_copies").alias("copies"))
+    values = held.groupBy("value").agg(F.count_distinct("text").alias("of_value")).filter("of_value > 1")
+    values = small(stored(values, "values"))
+    beside = found.select("_key", "_words").join(held.join(values.select("value"), "value"), "_key").select("value", "text", "copies", F.explode("_words").alias("term"))
+    pairs = beside.groupBy("value", "term", "text").agg(F.sum("copies").alias("copies"))
+    pairs = stored(pairs.groupBy("value", "term").agg(F.count("*").alias("together"), F.sum("copies").alias("copies")), "pairs")
+    tried = small(pairs.groupBy("value").agg(F.count("*").alias("tried")))
+    pairs = pairs.filter("together > 1")
+
+    wanted = small(stored(pairs.select("term").distinct(), "wanted"))
+    counted = texts.select(F.explode(terms("text")).alias("term")).groupBy("term").agg(F.count("*").alias("of_term")).join(wanted, "term")
+    total = F.broadcast(texts.agg(F.sum(F.length("text")).alias("places"), F.count("text").alias("texts")))  # one row
+    together = F.col("together").cast("double")
+    by_chance = F.col("tried") * F.pow(F.col("of_term") / F.col("texts"), together - 1)
+    points = together / (together + F.greatest(F.col("of_term") - F.col("copies"), F.lit(0))) * F.greatest(1 - by_chance, F.lit(0.0))
+    secret = F.log2(F.col("places") / F.col("of_value"))
+    weighed = pairs.join(values, "value").join(tried, "value").join(counted, "term").join(total)
+    return weighed.filter((points > 0) & (secret + F.log2(points) >= disclosure * secret)).select("value", "term")
+
+
+def personal_data(docs: DataFrame, disclosure: float = 0.97) -> DataFrame:
     """Add `personal`: (kind, start, end) of personal data in the whole text, in code points, by start.
 
-    Kinds are those of KINDS and "term", a word that discloses a value in the same text.
+    Kinds are those of KINDS and "term", a word that discloses a value of any text.
     Spans of one kind don't overlap; a phone may also be part of a card number. A null or
     empty text has none. Other columns stay; one named `personal` is replaced. Rows may
     repeat or lack a doc_id: equal texts get equal spans.
@@ -120,18 +139,22 @@ def personal_data(docs: DataFrame, disclosure: float = 0.97, min_contexts: int =
     checkpoint_dir(spark)
     folder = new_work_dir(spark, "personal-data")
     keyed = docs.drop("personal").withColumn("_key", F.xxhash64("text"))
-    found = with_entities(keyed.select("_key", "text")).filter(F.size("_entities") > 0).select("_key", "_entities")
+    found = with_entities(keyed.select("_key", "text")).filter(F.size("_entities") > 0).select("_key", "_entities", terms("text").alias("_words"))
     found.write.parquet(f"{folder}/entities")
-    found = spark.read.schema(found.schema).parquet(f"{folder}/entities").dropDuplicates(["_key"])
-    telling = telling_terms(spark.read.schema(found.schema).parquet(f"{folder}/entities"), docs.select("text"), disclosure, min_contexts, folder)
-    values = found.select("_key", F.explode("_entities.value").alias("value")).select("_key", F.lower("value").alias("value")).distinct()
-    in_text = values.join(telling, "value").groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
-    known = found.join(in_text, "_key", "left")
+    found = spark.read.schema(found.schema).parquet(f"{folder}/entities")
+    copies = found.groupBy("_key").agg(F.count("*").alias("_copies"))
+    found = found.dropDuplicates(["_key"])
+    telling = telling_terms(found.join(copies, "_key"), docs.select("text"), disclosure, folder).select("term").distinct()
+    telling.write.parquet(f"{folder}/telling")
+    telling = spark.read.schema(telling.schema).parquet(f"{folder}/telling")
+    telling = F.broadcast(telling) if telling.count() <= BROADCAST_ROWS else telling
+    in_text = keyed.select("_key", F.explode(terms("text")).alias("term")).join(telling, "term").groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
+    known = found.select("_key", "_entities").join(in_text, "_key", "full")
     known.write.parquet(f"{folder}/known")
     known = spark.read.schema(known.schema).parquet(f"{folder}/known")
     side = F.broadcast(known) if known.count() <= BROADCAST_ROWS // 10 else known.hint("shuffle_hash")
-    joined = keyed.join(side, "_key", "left")
-    pattern = F.concat(F.lit(r"(?i)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    joined = keyed.join(side, "_key", "left").withColumn("_entities", F.coalesce("_entities", F.array().cast(known.schema["_entities"].dataType)))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     joined = with_matches(joined, "text", pattern, F.col("_terms").isNotNull(), "_told")
     apart = F.filter("_told", lambda t: ~F.exists("_entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     as_terms = F.transform(apart, lambda t: F.struct(t["start"].alias("start"), F.lit(len(KINDS)).alias("place"), t["end"].alias("end"), F.lit("term").alias("kind")))

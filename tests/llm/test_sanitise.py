@@ -36,15 +36,26 @@ def test_telling_words_and_sanitised_text(spark):
     rows = [(i, f"Please {a} Quillfeather today {i} at quill@example.org or later.") for i, a in enumerate(around)]
     rows += [(10 + i, f"Please {around[i % 5]} the office today about number {i} or later, office hours apply.") for i in range(200)]
     rows += [(300 + i, "Brambleworth wrote from bram@example.org") for i in range(9)]  # copies of one text prove nothing
-    rows += [(500, "quill@example.org"), (501, "Quillfeather alone names nobody here")]
+    rows += [(500, "quill@example.org"), (501, "Quillfeather alone is named here")]
     found = sanitise.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     spans = {r.doc_id: [s.kind for s in r.personal] for r in found.collect()}
     assert all(spans[i] == ["term", "email"] for i in range(5))
-    assert spans[500] == ["email"] and spans[501] == [] and spans[10] == [] and spans[300] == ["email"]
+    assert spans[500] == ["email"] and spans[501] == ["term"] and spans[10] == [] and spans[300] == ["email"]
     texts = {r.doc_id: r.text for r in sanitise.sanitised(found).collect()}
     assert texts[0] == "Please call [term] today 0 at [email] or later." and texts[10] == dict(rows)[10]
 
 
+def test_names_of_rare_values_and_far_from_them(spark):
+    fill = lambda i: " ".join(f"common{'abcdefghij'[(i * k) % 10]}word plain{'klmnopqrst'[(i + k) % 10]}text" for k in range(1, 20))
+    rows = [(i, f"Thornapple opens text {i}. {fill(i)} {'now then'.split()[i]} {i} thorn@example.org") for i in range(2)]
+    rows += [(10 + i, f"{fill(i)} {i} opens text now then") for i in range(3000)] + [(6, "Osierbank wrote from osier@example.org")]
+    rows += [(i, f"Mallowfield {fill(7)} by mallow@example.org, copy") for i in (7, 8)]
+    found = sanitise.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: [(s.kind, s.start) for s in r.personal] for r in found.filter("size(personal) > 0").collect()}
+    assert {i: [k for k, _ in s] for i, s in spans.items()} == {0: ["term", "email"], 1: ["term", "email"], 6: ["email"], 7: ["email"], 8: ["email"]}
+    assert spans[0][0] == ("term", 0)
+
+
 def test_sample_documents(spark, sf001):
     texts = {r.doc_id: r.text for r in queries.documents(spark, sf001).collect()}
     rows = queries.personal_data_spans(spark, sf001).collect()
