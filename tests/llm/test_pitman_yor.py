@@ -67,8 +67,27 @@ def test_probabilities_add_up_to_one(spark):
 def test_seating_follows_the_new_table_weight():
     rng = np.random.default_rng(1)
     counts = np.array([0, 1, 2, 50] * 500)
-    few, many = (pitman_yor.reseated(counts, 0.5, np.full(len(counts), w), 60, rng).reshape(-1, 4) for w in (0.01, 30.0))
+    few, many = (pitman_yor.reseated(counts, 0.5, np.full(len(counts), w), rng).reshape(-1, 4) for w in (0.01, 30.0))
     assert (few[:, :2] == [0, 1]).all() and few[:, 3].mean() < 1.5 < 10 < many[:, 3].mean() < 50
     # Two customers share a table with probability (1 - d) / (1 - d + w).
-    even = pitman_yor.reseated(np.full(20000, 2), 0.5, np.full(20000, 0.5), 20, rng)
+    even = pitman_yor.reseated(np.full(20000, 2), 0.5, np.full(20000, 0.5), rng)
     assert even.mean() == pytest.approx(1.5, abs=0.02)
+
+
+def test_all_customers_are_reseated():
+    """The mean number of tables is that of all seatings, weighed one by one through their recursion."""
+    rng = np.random.default_rng(2)
+    d, most = 0.75, 1000
+    log_ways, means = np.full(most + 2, -np.inf), {}
+    log_ways[0] = 0
+    t = np.arange(most + 2)
+    for n in range(most):
+        with np.errstate(divide="ignore"):
+            log_ways = np.logaddexp(np.append(-np.inf, log_ways[:-1]), log_ways + np.log(np.maximum(n - d * t, 0)))
+        for w in (0.001, 2.0, 225.0, 5000.0) if n + 1 in (7, 200, 201, 1000) else ():
+            p = log_ways + t * np.log(w)
+            p = np.exp(p - p.max())
+            means[n + 1, w] = (p * t).sum() / p.sum()
+    for (n, w), mean in means.items():
+        assert pitman_yor.reseated(np.full(4000, n), d, np.full(4000, w), rng).mean() == pytest.approx(mean, rel=0.03), (n, w)
+    assert means[1000, 225.0] > 250
