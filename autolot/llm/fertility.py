@@ -3,12 +3,17 @@
 A tokeniser trained on ordinary text spends few tokens on text like it. Text of symbol
 noise, broken encodings or endless repeats shows in characters per token, in the share of
 tokens that are broken pieces of characters, and in the entropy of the tokens. Each
-language or script has its own band for these; a text outside of it is rejected.
+language or script has its own band for these; a text outside of it is rejected. Of a script
+for which the tokeniser has hardly any tokens, clean text falls to pieces just like noise, so
+words of such scripts are left out of this judgement.
 """
 
 from __future__ import annotations
 
+import re
 import sys
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +28,8 @@ from autolot.session import ship_with_tasks
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WINDOW = 5
-MEASURES = ("n_words", "word_chars", "word_bytes", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_fallback")
+MEASURES = ("n_words", "word_chars", "word_bytes", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", "n_fallback",
+            "judged_chars", "judged_bytes", "judged_symbols", "judged_tokens", "judged_fallback")
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,8 @@ LANGUAGES = {"en": Band(1.85), "de": Band(1.9), "es": Band(1.75), "fr": Band(1.7
 SCRIPTS = ((1.5, Band(1.5)), (2.5, Band(0.7, max_fallback_share=0.6)), (4.1, Band(0.2, max_fallback_share=0.95)))
 # Shorter texts vary too much to be judged by their tokens.
 MIN_TOKENS = 60
+# A script with fewer tokens than this in the vocabulary is cut into bytes.
+MIN_SCRIPT_TOKENS = 30
 
 
 def per_text(offsets: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -81,6 +89,32 @@ def word_measures(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray
     return out
 
 
+def script(character: str) -> str | None:
+    """The script of a letter or of a sign that belongs to one; styled forms count as the plain letter."""
+    if unicodedata.category(character) not in ("Lu", "Ll", "Lt", "Lo", "Mn", "Mc"):
+        return None
+    name = unicodedata.name(unicodedata.normalize("NFKC", character)[0], "").split(" ")[0]
+    return None if name in ("", "COMBINING", "VARIATION") else name
+
+
+def unfamiliar_letters(tokens: list[bytes]) -> str:
+    """A regular expression for one letter of the scripts that hardly any token is written in."""
+    known = Counter(name for t in tokens for name in {script(c) for c in t.decode("utf-8", "ignore") if c > "\x7f"})
+    codes = np.array([c for c in range(0x80, sys.maxunicode + 1) if (name := script(chr(c))) and name != "LATIN" and known[name] < MIN_SCRIPT_TOKENS])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(f"{chr(x[0])}-{chr(x[-1])}" for x in runs) + "]"
+
+
+def familiar_part(text: str | None, unfamiliar: re.Pattern) -> str | None:
+    """The text without words of unfamiliar letters; nothing if they are most of its characters."""
+    if not text or text.isascii() or not unfamiliar.search(text):
+        return text
+    found = text.split()
+    if 2 * len(unfamiliar.findall(text)) > sum(map(len, found)):
+        return ""
+    return " ".join(w for w in found if not unfamiliar.search(w))
+
+
 def entropy(ids: np.ndarray) -> float:
     """Entropy of the tokens in bits, as a share of the most that so many tokens can have."""
     if len(ids) < 2:
@@ -97,43 +131,57 @@ def measure(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ship_with_tasks(words, byte_bpe, sys.modules[__name__])
     vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(ranks_path or byte_bpe.vocabulary_path()))
     shared = docs.sparkSession.sparkContext.broadcast(byte_bpe.Encoder(vocabulary))
+    letters = unfamiliar_letters(vocabulary.tokens)
     base = docs.drop("measures")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder, unfamiliar = shared.value, re.compile(letters)
         broken = np.array([t.decode("utf-8", "replace").encode() != t for t in encoder.vocabulary.tokens])
         for batch in batches:
             for part in words.slices(batch, "text"):
                 found = word_measures(*words.buffers(part.column("text")))
-                ids = [np.frombuffer(x, "<u4") for x in encoder.encode(part.column("text").to_pylist())]
+                texts = part.column("text").to_pylist()
+                ids = [np.frombuffer(x, "<u4") for x in encoder.encode(texts)]
                 found["n_tokens"] = np.array([len(x) for x in ids])
                 found["n_fallback"] = np.array([np.count_nonzero(broken[x]) for x in ids])
-                columns = [pa.array(found[k].astype(np.int64)) for k in MEASURES] + [pa.array([entropy(x) for x in ids], pa.float64())]
-                struct = pa.StructArray.from_arrays(columns, names=[*MEASURES, "entropy"])
+                found |= {f"judged_{k}": found[name].copy() for k, name in
+                          (("chars", "word_chars"), ("bytes", "word_bytes"), ("symbols", "n_symbols"), ("tokens", "n_tokens"), ("fallback", "n_fallback"))}
+                judged = list(ids)
+                for i, text in enumerate(texts):
+                    rest = familiar_part(text, unfamiliar)
+                    if rest is not text:
+                        judged[i] = np.frombuffer(encoder.encode([rest])[0], "<u4")
+                        plain = rest.replace(" ", "")
+                        found["judged_chars"][i], found["judged_bytes"][i] = len(plain), len(plain.encode())
+                        found["judged_symbols"][i] = len(re.findall(r"[#*$%&|<>]", plain))
+                        found["judged_tokens"][i], found["judged_fallback"][i] = len(judged[i]), np.count_nonzero(broken[judged[i]])
+                columns = [pa.array(found[k].astype(np.int64)) for k in MEASURES] + [pa.array([entropy(x) for x in part_ids], pa.float64()) for part_ids in (ids, judged)]
+                struct = pa.StructArray.from_arrays(columns, names=[*MEASURES, "entropy", "judged_entropy"])
                 yield pa.RecordBatch.from_arrays([*part.columns, struct], names=[*part.schema.names, "measures"])
 
-    fields = [T.StructField(k, T.LongType()) for k in MEASURES] + [T.StructField("entropy", T.DoubleType())]
+    fields = [T.StructField(k, T.LongType()) for k in MEASURES] + [T.StructField(k, T.DoubleType()) for k in ("entropy", "judged_entropy")]
     return base.mapInArrow(run, T.StructType([*base.schema.fields, T.StructField("measures", T.StructType(fields))]))
 
 
 def within(band: Band) -> Column:
     """Whether the measured text lies in the band."""
     m = lambda name: F.col(f"measures.{name}")
-    letters = (m("word_chars") - m("n_symbols")) / m("n_tokens")
-    return letters.between(band.min_letters_per_token, band.max_letters_per_token) & (m("n_fallback") / m("n_tokens") <= band.max_fallback_share) & (
-        m("entropy") >= band.min_entropy)
+    letters = (m("judged_chars") - m("judged_symbols")) / m("judged_tokens")
+    return letters.between(band.min_letters_per_token, band.max_letters_per_token) & (m("judged_fallback") / m("judged_tokens") <= band.max_fallback_share) & (
+        m("judged_entropy") >= band.min_entropy)
 
 
 def judge(measured: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """Add base_failed (too few words, or too many in repeated five-word runs) and kept.
 
     A text is kept if it doesn't fail on its words and its tokens are within the band of
-    its language (column lang, if there is one) or else of its script.
+    its language (column lang, if there is one) or else of its script. Words of scripts that
+    the vocabulary hardly has tokens for are judged by the word rules alone.
     """
     m = lambda name: F.col(f"measures.{name}")
     failed = (m("n_words") < min_words) | (100 * m("n_repeat_words") > max_repeat_percent * m("n_words"))
-    width = m("word_bytes") / m("word_chars")
-    fits = F.when(m("n_tokens") < MIN_TOKENS, True)
+    width = m("judged_bytes") / m("judged_chars")
+    fits = F.when(m("judged_tokens") < MIN_TOKENS, True)
     for name, band in LANGUAGES.items() if "lang" in measured.columns else ():
         fits = fits.when(F.col("lang") == name, within(band))
     for widest, band in SCRIPTS:

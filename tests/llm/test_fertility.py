@@ -48,3 +48,22 @@ def test_symbol_noise_is_rejected_and_plain_text_kept(spark):
     noise = " ".join(f"{w}{'*#$%'[i % 4] * 3}" for i, w in enumerate(plain.split()))
     rows = spark.createDataFrame([(1, plain, "en"), (2, noise, "en"), (3, plain, None), (4, noise, None)], "doc_id long, text string, lang string")
     assert {r.doc_id: r.kept for r in fertility.judge(fertility.measure(rows)).collect()} == {1: True, 2: False, 3: True, 4: False}
+
+
+def test_clean_text_in_scripts_without_tokens_is_kept(spark):
+    clean = [
+        "Բոլոր մարդիկ ծնվում են ազատ ու հավասար իրենց արժանապատվությամբ ու իրավունքներով։ Նրանք ունեն բանականություն ու խիղճ և միմյանց պետք է եղբայրաբար վերաբերվեն։",
+        "ყველა ადამიანი იბადება თავისუფალი და თანასწორი თავისი ღირსებითა და უფლებებით. მათ მინიჭებული აქვთ გონება და სინდისი და ერთმანეთის მიმართ უნდა იქცეოდნენ ძმობის სულისკვეთებით.",
+        "የሰው ልጅ ሁሉ ሲወለድ ነጻና በክብርና በመብትም እኩልነት ያለው ነው። የተፈጥሮ ማስተዋልና ሕሊና ስላለው አንዱ ሌላውን በወንድማማችነት መንፈስ መመልከት ይገባዋል።",
+        "সমস্ত মানুষ স্বাধীনভাবে সমান মর্যাদা এবং অধিকার নিয়ে জন্মগ্রহণ করে। তাঁদের বিবেক এবং বুদ্ধি আছে; সুতরাং সকলেরই একে অপরের প্রতি ভ্রাতৃত্বসুলভ মনোভাব নিয়ে আচরণ করা উচিত।",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства, где бы они ни жили.",
+    ]
+    plain = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix a strange potion in the old kitchen near the river and nobody notices them, " \
+        "until a letter arrives from the city, telling everyone about the harvest, the weather and the price of bread this winter."
+    clean.append(f"{plain} {clean[1][:80]}")
+    # Made-up noise, with one Georgian word in it.
+    noise = " ".join(f"{w}{'*#$%'[i % 4] * 3}" for i, w in enumerate(plain.split())) + " ადამიანი"
+    rows = spark.createDataFrame(list(enumerate([*clean, noise])), "doc_id long, text string")
+    judged = fertility.judge(fertility.measure(rows)).collect()
+    assert all(r.measures.n_tokens >= fertility.MIN_TOKENS or r.doc_id == 4 for r in judged)
+    assert {r.doc_id: r.kept for r in judged} == {i: i < len(clean) for i in range(len(clean) + 1)}
