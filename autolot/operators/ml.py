@@ -28,8 +28,11 @@ def listing_features(staging: DataFrame, reference_year: int = 2024) -> DataFram
 def fit_price_model(train: DataFrame, max_iter: int = 40, seed: int = 11):
     """Gradient-boosted trees on indexed categories, year and km, predicting log price."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexers = [i.fit(train) for i in indexers]
+    # A tree needs a bin for every value of a category, and one for values not seen in training.
+    bins = max(512, *(len(i.labels) + 1 for i in indexers))
     assembler = VectorAssembler(inputCols=[f"{c}_i" for c in CATEGORICAL] + ["year", "km"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5, maxBins=512,
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=5, maxBins=bins,
                        seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
 
