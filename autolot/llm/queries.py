@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolot.llm import byte_bpe, fertility, impact_search, line_dedup, mixing, near_duplicates, pitman_yor, sanitise, secret_scan
+from autolot.llm import byte_bpe, divergence, fertility, impact_search, line_dedup, mixing, near_duplicates, pitman_yor, sanitise, secret_scan
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +73,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts, a digest of the pattern matches, and all spans."""
     found = sanitise.personal_data(documents(spark, folder).select("doc_id", "text")).drop("text")
     return span_summary(found, "personal", list(sanitise.KINDS))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return divergence.source_divergence(documents(spark, folder))
