@@ -307,6 +307,28 @@ def backfill_days(spark: SparkSession, root: str, first_day: int | None = None,
     return rep
 
 
+def withdraw_day(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """All batches replayed, then one taken back as if it had never been loaded: counts per remaining batch.
+
+    By default that is the first batch from April 2024 on, or the last of all.
+    """
+    from autolot.plans.revise import revise_batches
+    if batch_id is None:
+        row = _raw(spark, root).agg(F.min(F.when(F.col("batch_id") >= 20240401, F.col("batch_id"))), F.max("batch_id")).first()
+        batch_id = row[0] or row[1]
+    out, _ = _replay(spark, root)
+    report = revise_batches(spark, out, withdraw=[batch_id])
+    L.refresh_marts(spark, out)
+    return report
+
+
+def restate_late_days(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots published with the rows landed by each day's end, restated with all late rows: changes per batch."""
+    from autolot.plans.revise import restate_late_rows
+    out, _ = _replay(spark, root, as_landed=True)
+    return restate_late_rows(spark, out)
+
+
 # ------------------------------------------------------------ pages
 
 
@@ -647,16 +669,14 @@ def retry_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """A replay stopped part-way (half the days done, then mid-way through the next writes) and resumed."""
+    """A replay that stopped after half the days, with the next one partly written, and was resumed."""
     out = new_work_dir(spark, "resume")
     raw, staging = _raw(spark, root), _staging(spark, root)
     days = raw.select("batch_id").distinct()
     mid = days.agg(F.percentile_approx("batch_id", 0.5).alias("m")).first()["m"]
     L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, last_day=mid)
-    try:
-        L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, stop_before="fact")
-    except InterruptedError:
-        pass
+    unfinished = L.tag_raw(raw.filter(F.col("batch_id") > mid))
+    store.write_batches(unfinished, out, "parsed_raw", store.new_attempt())
     return L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS)
 
 

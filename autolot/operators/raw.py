@@ -96,14 +96,14 @@ def latest_per_key(raw: DataFrame, key: list[str] | None = None, order: str = "s
 
 
 def winning_rows(good: DataFrame, key: str = "link", order: tuple[str, ...] = ("batch_id", "source_seq"),
-                 per_batch: bool = False) -> DataFrame:
-    """The last good row per link (optionally per batch and link), whole.
+                 per: str | None = None) -> DataFrame:
+    """The last good row per link (optionally per link and value of the column `per`), whole.
 
     Also returns first_batch and first_seq: where the link first appeared
     among the given rows. Uses max_by/min over a struct, which aggregates
     partially before the shuffle, so hot links do not skew one task.
     """
-    group = ["batch_id", key] if per_batch else [key]
+    group = [per, key] if per else [key]
     value_cols = [c for c in good.columns if c not in group]
     order_struct = F.struct(*[F.col(o) for o in order])
     aggs = [

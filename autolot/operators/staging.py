@@ -46,7 +46,7 @@ def staging_values(win: DataFrame, load_ts: LoadTime) -> DataFrame:
 
     Uses the parsed values carried from the reject check when present.
     """
-    extra = [c for c in ("listing_id", "first_batch", "first_seq") if c in win.columns]
+    extra = [c for c in ("listing_id", "first_batch", "first_seq", "seen_from") if c in win.columns]
     return win.select(
         "batch_id", *extra,
         *[F.col(c) for c in STAGING_TEXT],

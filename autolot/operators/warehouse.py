@@ -98,16 +98,25 @@ def dimension_versions(prep: DataFrame, dim: str, prior: DataFrame, load_ts) ->
     return out.drop("_prior").withColumn("updated_at", load_ts(F.col("batch_id")))
 
 
-def new_surrogate_keys(versions: DataFrame, start: int) -> DataFrame:
-    """Surrogate keys for members new in these batches: start+1, ... by (first batch, key)."""
+def member_keys(versions: DataFrame, given: DataFrame | None, start: int) -> DataFrame:
+    """business_key, batch_id and surrogate_key of members new in these batches.
+
+    Members that had a key before (`given`: business_key, surrogate_key) keep it; the others get
+    start+1, ... by (first batch, business key).
+    """
     new = versions.filter("is_new").select("batch_id", "business_key")
-    return assign_dense_ids(
+    known = None
+    if given is not None:
+        known = new.join(given, "business_key").select("business_key", "batch_id", "surrogate_key")
+        new = new.join(given, "business_key", "left_anti")
+    fresh = assign_dense_ids(
         new,
         order_cols=["batch_id", "business_key"],
         range_cols=[F.col("batch_id"), F.substring("business_key", 1, 3)],
         id_col="surrogate_key",
         start=start,
-    ).select("business_key", "surrogate_key")
+    ).select("business_key", "batch_id", "surrogate_key")
+    return fresh if known is None else known.unionByName(fresh)
 
 
 def max_key(df: DataFrame, col: str) -> int:
@@ -177,16 +186,29 @@ def attach_keys(prep: DataFrame, dims: dict[str, DataFrame], members: dict[str,
     return out
 
 
-def fact_rows(keyed: DataFrame, load_ts, start_fact_id: int) -> DataFrame:
-    """Fact rows of keyed snapshots; fact_id increases with (batch_id, listing_id)."""
-    numbered = assign_dense_ids(
-        keyed,
+def number_facts(prep: DataFrame, start: int, given: DataFrame | None = None) -> DataFrame:
+    """Snapshots with a fact_id that increases with (batch_id, listing_id) from start+1 on.
+
+    Rows of a batch that is loaded again keep the fact_id that `given` (batch_id, link, fact_id)
+    has for them.
+    """
+    known = None
+    if given is not None:
+        matched = prep.join(given, ["batch_id", "link"], "left")
+        known, prep = matched.filter("fact_id is not null"), matched.filter("fact_id is null").drop("fact_id")
+    fresh = assign_dense_ids(
+        prep,
         order_cols=["batch_id", "listing_id"],
         range_cols=[F.col("batch_id"), F.floor(F.col("listing_id") / ID_RANGE)],
         id_col="fact_id",
-        start=start_fact_id,
+        start=start,
     )
-    return numbered.withColumn("loaded_at", load_ts(F.col("batch_id"))).select(*FACT_COLUMNS)
+    return fresh if known is None else known.unionByName(fresh)
+
+
+def fact_rows(numbered: DataFrame, dims: dict[str, DataFrame], load_ts) -> DataFrame:
+    """Fact rows of numbered snapshots, with the surrogate key of each member."""
+    return attach_keys(numbered, dims).withColumn("loaded_at", load_ts(F.col("batch_id"))).select(*FACT_COLUMNS)
 
 
 def check_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -87,8 +87,8 @@ def load_staging(spark: SparkSession, raw: DataFrame, staging: DataFrame, root:
     spread = store.spread_for(n_raw / nb)
     # Parse and tag raw rows once; rejects, counts and the upsert read the stored result.
     attempt = store.new_attempt()
-    tagged = store.write_batches(tag_raw(raw), root, "parsed_raw", attempt, spread, "link", nb)
-    store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "link", nb)
+    tagged = store.write_batches(tag_raw(raw), root, "parsed_raw", attempt, spread, "source_seq", nb)
+    store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "source_seq", nb)
     counts = tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count("reason").alias("rows_rejected"),
@@ -100,10 +100,7 @@ def load_staging(spark: SparkSession, raw: DataFrame, staging: DataFrame, root:
     spread = store.spread_for(staging.count() + n_raw)
     written = store.write_batches(new.withColumn("batch_id", F.lit(version).cast("long")), root, "staging", attempt,
                                   spread, "link")
-    batches = counts.select("batch_id").unionByName(
-        spark.range(1).select(F.lit(version).cast("long").alias("batch_id"))
-    ).distinct()
-    store.mark_complete(spark, root, batches, attempt)
+    store.commit(spark, root, attempt, dict.fromkeys([*ids, version]))
     return written.select(*STAGING_COLUMNS)
 
 
@@ -120,33 +117,42 @@ def batch_index(batch_ids: DataFrame) -> DataFrame:
     return b.withColumn("idx", (F.row_number().over(Window.orderBy("batch_id")) - 1).cast("int"))
 
 
-def staging_snapshots(state: DataFrame, tagged: DataFrame, load_ts, extra_batches: list[int] = ()) -> tuple[DataFrame, DataFrame]:
+def staging_snapshots(state: DataFrame, tagged: DataFrame, load_ts, extra_batches: list[int] = (),
+                      ids: DataFrame | None = None, greatest_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """Staging after each batch, for all batches at once: (snapshots, batch index).
 
     `state` is staging before the first batch. Rows of the result are the
     staging columns plus batch_id: one per link present after that batch.
+    If `tagged` has a column seen_from, a row counts from that batch on, which may be later
+    than its own. `ids` (link, listing_id) are those that links have already, by default the
+    ones in `state`; new links get ids above these and greatest_id.
     """
     spark = tagged.sparkSession
     lt = load_time_fn(load_ts)
     good = good_of(tagged)
-    wins = winning_rows(good, per_batch=True)
-    ids = tagged.select("batch_id")
+    clock = "seen_from" if "seen_from" in good.columns else "batch_id"
+    wins = winning_rows(good, per=clock)
+    if clock != "batch_id":
+        # A row that is seen late loses to a newer one that was seen before it.
+        before = Window.partitionBy("link").orderBy(clock).rowsBetween(Window.unboundedPreceding, -1)
+        position = F.struct("batch_id", "source_seq")
+        wins = wins.withColumn("_best", F.max(position).over(before)).filter(F.col("_best").isNull() | (position > F.col("_best"))).drop("_best")
+    seen = tagged.select(F.col(clock).alias("batch_id"))
     if extra_batches:
-        ids = ids.unionByName(spark.createDataFrame([(int(b),) for b in extra_batches], "batch_id long"))
-    bidx = batch_index(ids)
+        seen = seen.unionByName(spark.createDataFrame([(int(b),) for b in extra_batches], "batch_id long"))
+    bidx = batch_index(seen)
     n_batches = bidx.count()
     bidx_b = F.broadcast(bidx) if n_batches <= 100_000 else bidx
 
-    start_id = max_listing_id(state)
-    known = state.select("link", "listing_id")
-    firsts = wins.groupBy("link").agg(F.min(F.struct("batch_id", "first_seq")).alias("f")).select(
-        "link", F.col("f")["batch_id"].alias("first_batch"), F.col("f")["first_seq"].alias("first_seq")
-    )
-    fresh = new_link_ids(firsts.join(known, "link", "left_anti"), start_id).select("link", "listing_id")
+    known = state.select("link", "listing_id") if ids is None else ids
+    firsts = wins.groupBy("link").agg(F.min(F.struct("first_batch", "first_seq")).alias("f")).select("link", "f.first_batch", "f.first_seq")
+    fresh = new_link_ids(firsts.join(known, "link", "left_anti"), max(greatest_id, max_listing_id(known))).select("link", "listing_id")
     snaps_bound = state.count() + firsts.count()
     idmap = known.unionByName(fresh)
 
     vals = staging_values(wins, lt).drop("first_batch", "first_seq").join(idmap, "link")
+    if clock != "batch_id":
+        vals = vals.drop("batch_id").withColumnRenamed(clock, "batch_id")
     vals = vals.join(bidx_b, "batch_id").withColumn("_w", F.lit(1))
     base = state.select(*STAGING_COLUMNS).withColumn("idx", F.lit(0)).withColumn("_w", F.lit(0))
     cols = STAGING_COLUMNS + ["idx", "_w"]
@@ -165,15 +171,21 @@ def staging_snapshots(state: DataFrame, tagged: DataFrame, load_ts, extra_batche
 # -------------------------------------------------------------- warehouse
 
 
+def given_keys(spark: SparkSession, root: str, dim: str) -> DataFrame | None:
+    """business_key and surrogate_key of every member that a dimension ever had."""
+    keys = store.read_logged(spark, root, f"dim_keys/{dim}")
+    return None if keys is None else keys.groupBy("business_key").agg(F.min("surrogate_key").alias("surrogate_key"))
+
+
 def dims_as_of(spark: SparkSession, root: str, after: int | None) -> dict[str, DataFrame]:
     """Each dimension as it stood after batch `after` (empty before any batch).
 
     Reads the stored state written by the run that ended with `after`; when
     no run ended there (a retry of a middle batch), rebuilds it from the
-    member versions and keys of completed batches up to `after`.
+    member versions of completed batches up to `after`.
     """
     out = {}
-    attempt = store.completed(spark, root).get(after)
+    attempt = store.completed(spark, root, "dim_versions").get(after)
     for dim, (_, attrs) in DIMENSIONS.items():
         if after is None:
             out[dim] = W.empty_dimension(spark, dim)
@@ -183,13 +195,13 @@ def dims_as_of(spark: SparkSession, root: str, after: int | None) -> dict[str, D
             out[dim] = spark.read.parquet(state_path)
             continue
         v = store.read_batches(spark, root, f"dim_versions/{dim}", upto=after)
-        keys = store.read_batches(spark, root, f"dim_keys/{dim}", upto=after)
+        keys = given_keys(spark, root, dim)
         if v is None or keys is None:
             out[dim] = W.empty_dimension(spark, dim)
             continue
         last = v.groupBy("business_key").agg(
             F.max_by(F.struct(*attrs, "updated_at"), F.col("batch_id")).alias("v"))
-        out[dim] = last.join(keys.select("business_key", "surrogate_key"), "business_key").select(
+        out[dim] = last.join(keys, "business_key").select(
             "surrogate_key", "business_key", *[F.col("v")[a].alias(a) for a in attrs],
             F.col("v")["updated_at"].alias("updated_at"))
     return out
@@ -200,63 +212,68 @@ def current_dims(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, attempt: str, after: int | None, load_ts,
-                   stop_before: str | None = None, batch_ids: DataFrame | None = None) -> dict[str, DataFrame]:
+                   batch_ids: list[int], withdrawn: list[int] = ()) -> dict:
     """Load staging snapshots (one or many batches) into dimensions and fact.
 
     Writes, per batch: the staging version, member versions, new member keys
     and the fact partition, plus each dimension's state after the last
-    batch; checks foreign keys; returns the written fact and dimensions. Does
-    not mark batches complete (the caller does, last). `stop_before` names a
-    write at which to stop, to exercise recovery.
+    batch; checks foreign keys. Batches after `after` that are loaded already and not given
+    again (or withdrawn) keep their fact, and their member versions are worked out anew.
+    Links, members and fact rows that had a key keep it. Nothing counts until the caller
+    commits: the result holds the written fact, staging and dimensions, and under "live" and
+    "marks" what to pass to `store.commit`.
     """
     lt = load_time_fn(load_ts)
     bound = getattr(snaps, "rows_per_batch_bound", None)
     spread = store.spread_for(bound if bound is not None else snaps.count())
-    if batch_ids is None:
-        batch_ids = snaps.select("batch_id").distinct()
-    ids = sorted(int(r["batch_id"]) for r in batch_ids.select("batch_id").distinct().collect())
-    nb = len(ids)
+    ids = sorted(batch_ids)
+    nb = max(1, len(ids))
     snaps = store.write_batches(snaps.select("batch_id", *STAGING_COLUMNS), root, "staging", attempt, spread, "link", nb)
-    if stop_before == "dimensions":
-        raise InterruptedError("stopped before dimensions")
-    last = ids[-1]
+    loaded = store.completed(spark, root)
+    marks = store.greatest_keys(spark, root)
+    later = [b for b in loaded if (after is None or b > after) and b not in ids and b not in withdrawn]
+    last = max([*ids, *later])
     prep = W.prepare(snaps)
+    seen = prep
+    if later:
+        seen = prep.unionByName(W.prepare(store.read_batches(spark, root, "staging", only=later).select("batch_id", *STAGING_COLUMNS)))
     prior = dims_as_of(spark, root, after)
 
-    def load_dimension(dim: str) -> DataFrame:
-        written = store.write_batches(W.dimension_versions(prep, dim, prior[dim], lt), root, f"dim_versions/{dim}", attempt,
+    def load_dimension(dim: str) -> tuple[DataFrame, int]:
+        written = store.write_batches(W.dimension_versions(seen, dim, prior[dim], lt), root, f"dim_versions/{dim}", attempt,
                                       spread, "business_key", nb)
-        start = 0 if after is None else W.max_key(prior[dim], "surrogate_key")
-        new_keys = W.new_surrogate_keys(written, start)
-        keys = store.write_batches(
-            new_keys.join(written.filter("is_new").select("business_key", "batch_id"), "business_key"), root,
-            f"dim_keys/{dim}", attempt, spread, "business_key", nb).select("business_key", "surrogate_key")
-        state = W.apply_versions(prior[dim], written, keys, dim)
+        keys = W.member_keys(written, given_keys(spark, root, dim), marks.get(dim, 0))
+        keys = store.write_batches(keys, root, f"dim_keys/{dim}", attempt, spread, "business_key", nb)
+        state = W.apply_versions(prior[dim], written, keys.select("business_key", "surrogate_key"), dim)
         state_path = store.path(root, "dim_state", dim, f"attempt={attempt}", f"batch_id={last}")
         state.write.parquet(state_path)
-        return spark.read.parquet(state_path)
-
-    dims = dict(zip(DIMENSIONS, in_parallel([lambda d=d: load_dimension(d) for d in DIMENSIONS])))
-    if stop_before == "fact":
-        raise InterruptedError("stopped before fact")
-    fact_prev = None if after is None else store.read_batches(spark, root, "fact", upto=after)
-    fact_start = 0 if fact_prev is None else W.max_key(fact_prev, "fact_id")
-    fact = W.fact_rows(W.attach_keys(prep, dims), lt, fact_start)
+        return spark.read.parquet(state_path), W.max_key(keys, "surrogate_key")
+
+    loaded_dims = dict(zip(DIMENSIONS, in_parallel([lambda d=d: load_dimension(d) for d in DIMENSIONS])))
+    dims = {dim: state for dim, (state, _) in loaded_dims.items()}
+    again = [b for b in ids if b in loaded]
+    given = store.read_batches(spark, root, "fact", only=again).select("batch_id", "link", "fact_id") if again else None
+    fact = W.fact_rows(W.number_facts(prep, marks.get("fact_id", 0), given), dims, lt)
     fact = store.write_batches(fact, root, "fact", attempt, spread, "link", nb)
     bad = W.check_foreign_keys(fact, dims).limit(1).count()
     if bad:
         raise LoadError("fact rows point to missing dimension members")
-    return {"fact": fact, "staging": snaps, **dims}
+    marks = {dim: key for dim, (_, key) in loaded_dims.items()}
+    marks |= {"fact_id": W.max_key(fact, "fact_id"), "listing_id": W.max_key(snaps, "listing_id")}
+    return {"fact": fact, "staging": snaps, **dims, "marks": marks, "live": dict.fromkeys(ids) | dict.fromkeys(later, ["dim_versions"])}
 
 
 def load_warehouse(spark: SparkSession, staging: DataFrame, root: str, batch_id: int = 1, load_ts=None) -> DataFrame:
-    """Load a staging table as one batch; returns the fact rows with business keys."""
+    """Load a staging table as one batch; returns the fact rows with business keys.
+
+    A batch that is loaded again is replaced; later ones stay, and dimension members show
+    their latest batch as before.
+    """
     after = store.last_completed(spark, root, before=batch_id)
     attempt = store.new_attempt()
-    batch = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
     snaps = staging.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    out = load_snapshots(spark, snaps, root, attempt, after, load_ts, batch_ids=batch)
-    store.mark_complete(spark, root, batch, attempt)
+    out = load_snapshots(spark, snaps, root, attempt, after, load_ts, [batch_id])
+    store.commit(spark, root, attempt, out["live"], marks=out["marks"])
     return fact_with_business_keys(out["fact"], out)
 
 
@@ -318,13 +335,18 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root: str, load_ts=None,
                    initial_load_ts=None, after="auto", first_day: int | None = None, last_day: int | None = None,
-                   stop_before: str | None = None) -> DataFrame:
+                   as_landed: bool = False, days: list[int] = ()) -> DataFrame:
     """Apply raw batches in batch order through staging and the warehouse.
 
     Starts after the last complete batch in `root` (or from `staging` as
     batch 0 in an empty warehouse), appends one fact snapshot per batch and
     returns the per-batch report (see batch_report). With nothing left to
     apply, the stored report is returned and no table changes.
+
+    With `after` given, batches beyond it that are loaded already are loaded again, and all
+    later ones are corrected (see autolot.plans.revise). `as_landed` lets rows that landed
+    late count only from the first batch that could know them. `days` names batches to load
+    even if no raw row has them.
     """
     lt = load_time_fn(load_ts)
     if after == "auto":
@@ -332,43 +354,63 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
     todo = raw
     if after is not None:
         todo = todo.filter(F.col("batch_id") > after)
-        state = store.read_batches(spark, root, "staging").filter(F.col("batch_id") == after).select(*STAGING_COLUMNS)
+        if store.last_completed(spark, root) > after:
+            from autolot.plans.revise import revise_batches
+            return revise_batches(spark, root, in_days(todo, first_day, last_day), load_ts=load_ts)
+        state = store.read_batches(spark, root, "staging", only=[after]).select(*STAGING_COLUMNS)
     else:
         state = staging.select(*STAGING_COLUMNS)
-    if first_day is not None:
-        todo = todo.filter(F.col("batch_id") >= first_day)
-    if last_day is not None:
-        todo = todo.filter(F.col("batch_id") <= last_day)
-    extra = []
+    todo = in_days(todo, first_day, last_day)
+    extra = [d for d in days if after is None or d > after]
     if after is None:
-        extra = [0]
+        extra.append(0)
         init_ts = initial_load_ts
         if init_ts is None:
             init_ts = staging.agg(F.max("updated_at").alias("m")).first()["m"]
         lt = _with_initial(lt, init_ts)
     # Parse and tag raw rows once; everything after reads the stored result.
     todo_ids = sorted(int(r["batch_id"]) for r in todo.select("batch_id").distinct().collect())
-    if after is not None and not todo_ids:
+    ids = sorted({*todo_ids, *extra})
+    if not ids:
         return batch_report(spark, root)
     nb = max(1, len(todo_ids))
     spread = store.spread_for(todo.count() / nb)
     attempt = store.new_attempt()
-    tagged = store.write_batches(tag_raw(todo), root, "parsed_raw", attempt, spread, "link", nb)
-    store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "link", nb)
-    snaps, bidx = staging_snapshots(state, tagged, lt, extra)
-    out = load_snapshots(spark, snaps, root, attempt, after, lt, stop_before=stop_before, batch_ids=bidx)
+    rows = tag_raw(todo)
+    if as_landed:
+        rows = rows.join(seen_from(todo, todo_ids), ["batch_id", "source_seq"])
+    tagged = store.write_batches(rows, root, "parsed_raw", attempt, spread, "source_seq", nb)
+    store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "source_seq", nb)
+    counted = tagged.filter("seen_from is not null") if as_landed else tagged
+    greatest = store.greatest_keys(spark, root).get("listing_id", 0)
+    snaps, bidx = staging_snapshots(state, counted, lt, ids, greatest_id=greatest)
+    out = load_snapshots(spark, snaps, root, attempt, after, lt, ids)
     counts = batch_counts(tagged, out["fact"], out["staging"], bidx, state)
     store.write_batches(counts, root, "batch_counts", attempt, batches=nb)
-    store.mark_complete(spark, root, bidx.select("batch_id"), attempt)
+    store.commit(spark, root, attempt, out["live"], marks=out["marks"])
     return batch_report(spark, root)
 
 
+def in_days(raw: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    if first_day is not None:
+        raw = raw.filter(F.col("batch_id") >= first_day)
+    return raw if last_day is None else raw.filter(F.col("batch_id") <= last_day)
+
+
+def seen_from(raw: DataFrame, batches: list[int]) -> DataFrame:
+    """For each position, the first of the batches (days as yyyymmdd, sorted) that ended after the row landed."""
+    day = F.greatest("batch_id", F.date_format("landed_at", "yyyyMMdd").cast("long"))
+    later = F.filter(F.array(*(F.lit(b).cast("long") for b in batches)), lambda b: b >= F.col("_day"))
+    found = drop_copies(raw).select("batch_id", "source_seq", day.alias("_day"))
+    return found.select("batch_id", "source_seq", F.get(later, F.lit(0)).alias("seen_from"))
+
+
 def _with_initial(lt, init_ts):
     return lambda b: F.when(b == 0, F.lit(init_ts).cast("timestamp_ntz")).otherwise(lt(b))
 
 
 def batch_counts(tagged: DataFrame, fact: DataFrame, staging: DataFrame, bidx: DataFrame, state: DataFrame) -> DataFrame:
-    """Per-batch counts, from the raw rows and the tables just written."""
+    """Per-batch counts, from the raw rows and tables of these batches; `state` is staging before them."""
     read = tagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count("reason").alias("rows_rejected"))
     fc = fact.groupBy("batch_id").agg(

@@ -5,7 +5,7 @@ Layout under a warehouse root:
     <table>/attempt=A/batch_id=B/    rows of batch B as written by attempt A
     <table>/_schema.json             the table's columns, so that tables without rows can be read
     dim_state/<dim>/attempt=A/       a dimension after the last batch of attempt A
-    batch_log/                       completed (batch_id, attempt), appended last
+    batch_log/                       what each attempt made live, appended last
     marts/<version>/<mart>/          mart tables; marts_published/ names the live version
 
 Tables are staging (after each batch), rejects, batch_counts, fact, dim_versions/<dim>
@@ -15,7 +15,9 @@ Every load writes under an attempt of its own. A batch counts only once the batc
 names it, which happens after all of its tables are written, and readers take each batch
 from the latest attempt logged for it. So a stopped load is never seen, and a rerun
 replaces everything that the batch wrote, including tables in which it now has no rows.
-Files of earlier attempts stay until someone removes them.
+A correction may replace only some tables of a batch, and a withdrawn batch is logged as
+such. The log also holds the greatest key of each kind ever given, so that none is given
+twice. Files of earlier attempts stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from pyspark.sql import types as T
 BATCH_LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("withdrawn", T.BooleanType()),
+    T.StructField("marks", T.MapType(T.StringType(), T.LongType())),
     T.StructField("completed_at", T.TimestampNTZType()),
 ])
 
@@ -53,13 +58,24 @@ def new_attempt() -> str:
     return f"a{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
-def completed(spark: SparkSession, root: str) -> dict[int, str]:
-    """The live attempt of every completed batch, by batch id (one row per batch, so this is small)."""
+def log_entries(spark: SparkSession, root: str) -> list:
+    """All entries of the batch log, oldest attempt first (a few per batch, so this is small)."""
     p = path(root, "batch_log")
     if not exists(spark, p):
-        return {}
-    rows = spark.read.schema(BATCH_LOG_SCHEMA).parquet(p).groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
-    return {int(r["batch_id"]): r["attempt"] for r in sorted(rows)}
+        return []
+    return sorted(spark.read.schema(BATCH_LOG_SCHEMA).parquet(p).collect(), key=lambda r: r["attempt"])
+
+
+def completed(spark: SparkSession, root: str, table: str | None = None) -> dict[int, str]:
+    """The live attempt of every completed batch, by batch id; that of one table if it is given."""
+    live = {}
+    for r in log_entries(spark, root):
+        if r["tables"] is None or (table and table.split("/")[0] in r["tables"]):
+            if r["withdrawn"]:
+                live.pop(r["batch_id"], None)
+            else:
+                live[r["batch_id"]] = r["attempt"]
+    return dict(sorted(live.items()))
 
 
 def last_completed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -67,12 +83,27 @@ def last_completed(spark: SparkSession, root: str, before: int | None = None) ->
     return max((b for b in completed(spark, root) if before is None or b < before), default=None)
 
 
-def mark_complete(spark: SparkSession, root: str, batches: DataFrame, attempt: str) -> None:
-    """Make the given batches (column batch_id) of an attempt the live ones."""
-    batches.select(
-        F.col("batch_id").cast("long"), F.lit(attempt).alias("attempt"),
-        F.current_timestamp().cast("timestamp_ntz").alias("completed_at"),
-    ).coalesce(1).write.mode("append").parquet(path(root, "batch_log"))
+def greatest_keys(spark: SparkSession, root: str) -> dict[str, int]:
+    """The greatest key of each kind (listing_id, fact_id, dimension names) ever given."""
+    marks: dict[str, int] = {}
+    for r in log_entries(spark, root):
+        for kind, key in (r["marks"] or {}).items():
+            marks[kind] = max(key, marks.get(kind, 0))
+    return marks
+
+
+def commit(spark: SparkSession, root: str, attempt: str, batches: dict[int, list[str] | None],
+           withdrawn: list[int] = (), marks: dict[str, int] | None = None) -> None:
+    """Make what an attempt wrote live, all at once, in one file of the log.
+
+    `batches` names the tables that the attempt replaced in each batch (None: all of them),
+    `withdrawn` the batches that no longer count, and `marks` the greatest key given so far of
+    each kind.
+    """
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(b, attempt, tables, False, marks or {}, now) for b, tables in batches.items()]
+    rows += [(b, attempt, None, True, marks or {}, now) for b in withdrawn]
+    spark.createDataFrame(rows, BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path(root, "batch_log"))
 
 
 def _schema_file(spark: SparkSession, root: str, name: str):
@@ -117,19 +148,34 @@ def write_batches(df: DataFrame, root: str, name: str, attempt: str, spread: int
     return df.sparkSession.read.schema(schema).parquet(p)
 
 
-def read_batches(spark: SparkSession, root: str, name: str, upto: int | None = None) -> DataFrame | None:
-    """Rows of completed batches of a table, each from its live attempt (None if never written)."""
+def read_batches(spark: SparkSession, root: str, name: str, upto: int | None = None, only: list[int] | None = None) -> DataFrame | None:
+    """Rows of completed batches of a table, each from its live attempt (None if never written).
+
+    `upto` leaves out later batches, and `only` all but the given ones.
+    """
+    batches_of: dict[str, list[int]] = {}
+    for batch, attempt in completed(spark, root, name).items():
+        if (upto is None or batch <= upto) and (only is None or batch in only):
+            batches_of.setdefault(attempt, []).append(batch)
+    live = F.lit(False)
+    for attempt, ids in batches_of.items():
+        live = live | ((F.col("attempt") == attempt) & F.col("batch_id").isin(*ids))
+    rows = _all_attempts(spark, root, name)
+    return None if rows is None else rows.filter(live).drop("attempt")
+
+
+def read_logged(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Rows of a table from every attempt that was ever live (None if never written)."""
+    attempts = sorted({r["attempt"] for r in log_entries(spark, root)})
+    rows = _all_attempts(spark, root, name)
+    return None if rows is None else rows.filter(F.col("attempt").isin(*attempts)).drop("attempt")
+
+
+def _all_attempts(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     fs, file = _schema_file(spark, root, name)
     if not fs.exists(file):
         return None
     stream = fs.open(file)
     schema = T.StructType.fromJson(json.loads(bytes(stream.readAllBytes()).decode()))
     stream.close()
-    batches_of: dict[str, list[int]] = {}
-    for batch, attempt in completed(spark, root).items():
-        if upto is None or batch <= upto:
-            batches_of.setdefault(attempt, []).append(batch)
-    live = F.lit(False)
-    for attempt, ids in batches_of.items():
-        live = live | ((F.col("attempt") == attempt) & F.col("batch_id").isin(*ids))
-    return spark.read.schema(schema.add("attempt", T.StringType())).parquet(path(root, name)).filter(live).drop("attempt")
+    return spark.read.schema(schema.add("attempt", T.StringType())).parquet(path(root, name))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 from decimal import Decimal
 
 import pytest
@@ -45,6 +46,17 @@ def new_root():
     return os.path.join(tempfile.gettempdir(), "autolot-test-" + uuid.uuid4().hex[:10])
 
 
+@contextmanager
+def stopped_before_fact(monkeypatch):
+    """A load in this block stops after staging and dimensions are written."""
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(L.W, "fact_rows", stop)
+        yield
+
+
 @pytest.fixture(scope="module")
 def golden(spark):
     root = new_root()
@@ -104,14 +116,13 @@ def test_marts(golden):
     assert t1 == [4, 9, 11, 3, 8, 6, 1, 2, 5, 7, 10]
 
 
-def test_resume_after_stop_matches_uninterrupted(spark, golden):
+def test_resume_after_stop_matches_uninterrupted(spark, golden, monkeypatch):
     _, report, _ = golden
     root = new_root()
     raw = raw_frame(spark)
     L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS, last_day=1)
-    with pytest.raises(InterruptedError):
-        L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS,
-                         stop_before="fact")
+    with stopped_before_fact(monkeypatch):
+        L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
     resumed = L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
     assert sorted(resumed.collect()) == sorted(report.collect())
     nothing_left = L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
@@ -130,7 +141,7 @@ def test_retry_last_batch_changes_nothing(spark):
     assert dims["dim_model"].count() == 4
 
 
-def test_corrected_rerun_replaces_all_that_the_batch_wrote(spark):
+def test_corrected_rerun_replaces_all_that_the_batch_wrote(spark, monkeypatch):
     """Batch 2 first has a reject and a new location, then neither; a stopped rerun in between changes nothing."""
     root = new_root()
     args = dict(load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
@@ -150,8 +161,8 @@ def test_corrected_rerun_replaces_all_that_the_batch_wrote(spark):
     assert second_batch() == (["f"], True)
     before = stored()
     good = raw.filter(F.col("link") != "x")
-    with pytest.raises(InterruptedError):
-        L.replay_batches(spark, good, empty_staging(spark), root, after=1, stop_before="fact", **args)
+    with stopped_before_fact(monkeypatch):
+        L.replay_batches(spark, good, empty_staging(spark), root, after=1, **args)
     assert stored() == before
     L.replay_batches(spark, good, empty_staging(spark), root, after=1, **args)
     assert second_batch() == ([], False)
