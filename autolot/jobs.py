@@ -8,6 +8,7 @@ into a fresh folder beside the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,6 +323,32 @@ def withdraw_day(spark: SparkSession, root: str, batch_id: int | None = None) ->
     return report
 
 
+def refresh_marts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of the five marts over every batch, made from the parts that each batch adds.
+
+    After half of the batches the marts are published once; the second refresh reads only the
+    fact rows of the other half.
+    """
+    raw, staging, out = _raw(spark, root), _staging(spark, root), new_work_dir(spark, "daily-marts")
+    mid = raw.select("batch_id").distinct().agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    for last_day in (mid, None):
+        L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, last_day=last_day)
+        marts = L.refresh_marts(spark, out)
+    money, none = "decimal(18,2)", F.lit(None)
+    shown = {
+        "price_by_model": ("model", F.col("year"), "listings_count", "avg_price", F.col("min_price"), F.col("max_price")),
+        "listings_by_location": ("location", none, "listings_count", "avg_price", none, none),
+        "views_by_day": ("posted_date", none, "total_listings", "avg_views_per_listing", none, none),
+        "price_buckets": ("bucket_label", none, "listings_count", "avg_price", none, none),
+        "top_listings": ("link", none, F.lit(1), "views", none, none),
+    }
+    rows = [marts[name].select(F.lit(name).alias("mart"), "id", F.col(label).cast("string").alias("label"), year.cast("int").alias("year"),
+                               (F.col(n) if isinstance(n, str) else n).cast("long").alias("listings"), F.col(average).cast(money).alias("average"),
+                               low.cast(money).alias("lowest"), high.cast(money).alias("highest"))
+            for name, (label, year, n, average, low, high) in shown.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def restate_late_days(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots published with the rows landed by each day's end, restated with all late rows: changes per batch."""
     from autolot.plans.revise import restate_late_rows
@@ -659,12 +686,13 @@ def _stored_counts(spark: SparkSession, out: str) -> DataFrame:
 def retry_batch(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every stored table after rerunning the last batch of a full replay."""
     out = _replayed(spark, root)
-    L.refresh_marts(spark, out, version="v1")
+    refreshed_at = _dt.datetime.now()
+    L.refresh_marts(spark, out, refreshed_at, version="v1")
     last = store.last_completed(spark, out)
     prev = store.last_completed(spark, out, before=last)
     L.replay_batches(spark, _raw(spark, root), _staging(spark, root), out, after=prev,
                      first_day=last, last_day=last)
-    L.refresh_marts(spark, out, version="v2")
+    L.refresh_marts(spark, out, refreshed_at, version="v2")
     return _stored_counts(spark, out)
 
 

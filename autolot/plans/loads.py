@@ -289,29 +289,44 @@ def fact_with_business_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> Data
 # ------------------------------------------------------------------ marts
 
 
-def compute_marts(fact: DataFrame, dims: dict[str, DataFrame], top_n: int = 100) -> dict[str, DataFrame]:
+def compute_marts(parts: DataFrame, top: DataFrame, dims: dict[str, DataFrame], top_n: int = 100) -> dict[str, DataFrame]:
+    of = lambda mart: parts.filter(F.col("mart") == mart)
     return {
-        "price_by_model": M.price_by_model(fact, dims["dim_model"]),
-        "listings_by_location": M.listings_by_location(fact, dims["dim_location"]),
-        "views_by_day": M.views_by_day(fact),
-        "price_buckets": M.price_buckets(fact),
-        "top_listings": M.top_listings(fact, dims["dim_model"], dims["dim_location"], top_n),
+        "price_by_model": M.price_by_model(of("price_by_model"), dims["dim_model"]),
+        "listings_by_location": M.listings_by_location(of("listings_by_location"), dims["dim_location"]),
+        "views_by_day": M.views_by_day(of("views_by_day")),
+        "price_buckets": M.price_buckets(of("price_buckets")),
+        "top_listings": M.top_listings(top, dims["dim_model"], dims["dim_location"], top_n),
     }
 
 
+def update_mart_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The mart parts and top rows of all batches; reads the fact only of batches that are new or were replaced."""
+    facts, parts = store.completed(spark, root, "fact"), store.completed(spark, root, "mart_parts")
+    new = [b for b, attempt in facts.items() if parts[b] <= attempt]
+    if new:
+        fact = store.read_batches(spark, root, "fact", only=new)
+        if fact is None:
+            raise LoadError("no fact table to build marts from")
+        attempt = store.new_attempt()
+        in_parallel([lambda: store.write_batches(M.mart_parts(fact), root, "mart_parts", attempt, batches=len(new)),
+                     lambda: store.write_batches(M.top_parts(fact), root, "mart_parts_top", attempt, batches=len(new))])
+        store.commit(spark, root, attempt, dict.fromkeys(new, ["mart_parts", "mart_parts_top"]))
+    return store.read_batches(spark, root, "mart_parts"), store.read_batches(spark, root, "mart_parts_top")
+
+
 def refresh_marts(spark: SparkSession, root: str, refreshed_at=None, version: str | None = None) -> dict[str, DataFrame]:
-    """Rebuild all five marts from the whole fact and publish them together.
+    """Bring all five marts up to date with the whole fact and publish them together.
 
     Each mart is written whole, with a refresh time, into a new version
     folder; only after all five are written is the version published, so a
     failure leaves the previous marts live. Returns the published marts.
     """
     refreshed_at = refreshed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    fact = store.read_batches(spark, root, "fact")
-    if fact is None:
+    if not store.completed(spark, root):
         raise LoadError("no fact table to build marts from")
-    dims = current_dims(spark, root)
-    marts = compute_marts(fact, dims)
+    parts, top = update_mart_parts(spark, root)
+    marts = compute_marts(parts, top, current_dims(spark, root))
     version = version or _dt.datetime.now().strftime("v%Y%m%d%H%M%S%f")
 
     def write(name: str) -> None:
