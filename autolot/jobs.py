@@ -471,17 +471,25 @@ def write_raw_csv(spark: SparkSession, root: str) -> DataFrame:
     return back.select("batch_id", "source_seq", *RAW_COLUMNS)
 
 
+def _csv_load(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    from autolot.plans.csv_loads import load_csv_files
+    out = new_work_dir(spark, "load-staging-csv")
+    return out, load_csv_files(spark, read_table(spark, root, "raw_csv_files"), _staging(spark, root), out)
+
+
 def load_staging_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Staging after upserting the rows of every landed CSV file, day by day in file and line order."""
-    from autolot.operators.keys import assign_dense_ids
-    from autolot.sources.csv_files import read_csv_files
-    recs = read_csv_files(read_table(spark, root, "raw_csv_files"))
-    recs = recs.withColumn("batch_id", F.date_format("crawl_day", "yyyyMMdd").cast("long"))
-    ordered = assign_dense_ids(recs, ["batch_id", "file_id", "record_no"],
-                               [F.col("batch_id"), F.col("file_id")], "source_seq")
-    raw = ordered.select("batch_id", "source_seq", *RAW_COLUMNS)
-    out = new_work_dir(spark, "load-staging-csv")
-    return L.load_staging(spark, raw, _staging(spark, root), out)
+    return _csv_load(spark, root)[1]
+
+
+def csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV record that could not load, with its file, line, link and reason."""
+    return spark.read.parquet(store.path(_csv_load(spark, root)[0], "csv_rejects"))
+
+
+def csv_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records read, rejected and loaded from each landed CSV file, and the links that it brought first."""
+    return spark.read.parquet(store.path(_csv_load(spark, root)[0], "csv_load_counts"))
 
 
 # --------------------------------------------------------------- run log
@@ -733,16 +741,25 @@ def run_daily_etl(spark: SparkSession, root: str, day: _dt.date | None = None) -
 
     Raises StepFailed, after logging it, when a step fails; later steps don't start.
     """
-    from autolot.plans.daily import StepFailed, run_day, steps_frame
-    lp = _list_pages(spark, root)
     if day is None:
-        day = lp.agg(F.max(F.to_date("fetched_at")).alias("d")).first()["d"]
-    out = new_work_dir(spark, "daily")
-    rows = run_day(spark, lp, _detail_pages(spark, root), _staging(spark, root), out, day)
-    failed = [name for _, name, status, _ in rows if status == "FAILED"]
-    if failed:
-        raise StepFailed(f"step {failed[0]} of {day} failed; its error is in the run log under {out}")
-    return steps_frame(spark, rows)
+        day = _list_pages(spark, root).agg(F.max(F.to_date("fetched_at")).alias("d")).first()["d"]
+    return run_crawl_days(spark, root, day, day).drop("batch_id")
+
+
+def run_crawl_days(spark: SparkSession, root: str, first_day: _dt.date | None = None, last_day: _dt.date | None = None) -> DataFrame:
+    """The daily run for every calendar day that list pages span, or a given range: results per day and step."""
+    from autolot.plans import daily
+    lp = _list_pages(spark, root)
+    if first_day is None or last_day is None:
+        span = lp.agg(F.min(F.to_date("fetched_at")), F.max(F.to_date("fetched_at"))).first()
+        first_day, last_day = first_day or span[0], last_day or span[1]
+    return daily.run_crawl_days(spark, lp, _detail_pages(spark, root), _staging(spark, root), new_work_dir(spark, "daily"), first_day, last_day)
+
+
+def run_csv_days(spark: SparkSession, root: str, first_day: _dt.date = _dt.date(2024, 1, 1), last_day: _dt.date = _dt.date(2024, 6, 30)) -> DataFrame:
+    """The daily run from landed CSV files for every calendar day: results per day and step; days without a file fail."""
+    from autolot.plans import daily
+    return daily.run_csv_days(spark, read_table(spark, root, "raw_csv_files"), _staging(spark, root), new_work_dir(spark, "daily-csv"), first_day, last_day)
 
 
 # ------------------------------------------------ graph, similarity, models

@@ -17,25 +17,19 @@ def assign_dense_ids(
 
     A global row_number would pull every row into one task. Instead rows are
     cut into ranges (`range_cols`, non-decreasing in the order, each range a
-    bounded piece), the rows of each range are counted, the running offsets
-    of the ranges are computed from that small table of counts, and rows are
-    numbered within their range. `order_cols` must be unique per row.
+    bounded piece), the rows of each range are counted, a running sum over
+    these counts gives each range its offset, and rows are numbered within
+    their range. The driver holds none of this. `order_cols` must be unique
+    per row, and ranges not NULL.
     """
     rcols = [f"_r{i}" for i in range(len(range_cols))]
     ranged = df.select("*", *[c.alias(n) for c, n in zip(range_cols, rcols)])
-    counts = ranged.groupBy(*rcols).agg(F.count(F.lit(1)).alias("_n")).orderBy(*rcols).collect()
-    offsets = []
-    running = start
-    for row in counts:
-        offsets.append((*[row[c] for c in rcols], running))
-        running += row["_n"]
-    if not offsets:
-        return df.withColumn(id_col, F.lit(None).cast("long")).limit(0)
-    schema = ranged.select(*rcols).schema.add("_off", "long")
-    off_df = df.sparkSession.createDataFrame(offsets, schema)
+    counts = ranged.groupBy(*rcols).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(*rcols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*rcols, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + start).alias("_off"))
     within = Window.partitionBy(*rcols).orderBy(*order_cols)
     return (
-        ranged.join(F.broadcast(off_df), rcols)
+        ranged.join(offsets, rcols)
         .withColumn(id_col, (F.col("_off") + F.row_number().over(within)).cast("long"))
         .drop(*rcols, "_off")
     )

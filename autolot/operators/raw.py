@@ -20,10 +20,10 @@ def conform_raw(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Conform the 18 raw text columns; `link` is never changed.
 
     Columns missing from the input are added as ''. `keep` names extra
-    columns to carry through (default: batch_id and source_seq when present).
+    columns to carry through (default: those that tell where a row came from, when present).
     """
     if keep is None:
-        keep = [c for c in ("batch_id", "source_seq") if c in raw.columns]
+        keep = [c for c in ("batch_id", "source_seq", "file_id", "line") if c in raw.columns]
     cols = []
     for c in RAW_COLUMNS:
         if c not in raw.columns:

@@ -61,7 +61,8 @@ def tag_raw(raw: DataFrame) -> DataFrame:
 
 
 def rejects_of(tagged: DataFrame) -> DataFrame:
-    return tagged.filter(F.col("reason").isNotNull()).select("batch_id", "source_seq", "link", "reason")
+    origin = [c for c in ("file_id", "line") if c in tagged.columns]
+    return tagged.filter(F.col("reason").isNotNull()).select("batch_id", "source_seq", *origin, "link", "reason")
 
 
 def good_of(tagged: DataFrame) -> DataFrame:
@@ -212,14 +213,15 @@ def current_dims(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, attempt: str, after: int | None, load_ts,
-                   batch_ids: list[int], withdrawn: list[int] = ()) -> dict:
+                   batch_ids: list[int], withdrawn: list[int] = (), without_fact: list[int] = ()) -> dict:
     """Load staging snapshots (one or many batches) into dimensions and fact.
 
     Writes, per batch: the staging version, member versions, new member keys
     and the fact partition, plus each dimension's state after the last
     batch; checks foreign keys. Batches after `after` that are loaded already and not given
     again (or withdrawn) keep their fact, and their member versions are worked out anew.
-    Links, members and fact rows that had a key keep it. Nothing counts until the caller
+    Links, members and fact rows that had a key keep it. Batches in `without_fact` get no fact
+    rows. Nothing counts until the caller
     commits: the result holds the written fact, staging and dimensions, and under "live" and
     "marks" what to pass to `store.commit`.
     """
@@ -253,7 +255,8 @@ def load_snapshots(spark: SparkSession, snaps: DataFrame, root: str, attempt: st
     dims = {dim: state for dim, (state, _) in loaded_dims.items()}
     again = [b for b in ids if b in loaded]
     given = store.read_batches(spark, root, "fact", only=again).select("batch_id", "link", "fact_id") if again else None
-    fact = W.fact_rows(W.number_facts(prep, marks.get("fact_id", 0), given), dims, lt)
+    with_fact = prep.filter(~F.col("batch_id").isin(*without_fact)) if without_fact else prep
+    fact = W.fact_rows(W.number_facts(with_fact, marks.get("fact_id", 0), given), dims, lt)
     fact = store.write_batches(fact, root, "fact", attempt, spread, "link", nb)
     bad = W.check_foreign_keys(fact, dims).limit(1).count()
     if bad:
@@ -350,7 +353,7 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root: str, load_ts=None,
                    initial_load_ts=None, after="auto", first_day: int | None = None, last_day: int | None = None,
-                   as_landed: bool = False, days: list[int] = ()) -> DataFrame:
+                   as_landed: bool = False) -> DataFrame:
     """Apply raw batches in batch order through staging and the warehouse.
 
     Starts after the last complete batch in `root` (or from `staging` as
@@ -360,48 +363,62 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
 
     With `after` given, batches beyond it that are loaded already are loaded again, and all
     later ones are corrected (see autolot.plans.revise). `as_landed` lets rows that landed
-    late count only from the first batch that could know them. `days` names batches to load
-    even if no raw row has them.
+    late count only from the first batch that could know them.
+    """
+    raw = in_days(raw, first_day, last_day)
+    if after != "auto" and after is not None and store.last_completed(spark, root) > after:
+        from autolot.plans.revise import revise_batches
+        return revise_batches(spark, root, raw.filter(F.col("batch_id") > after), load_ts=load_ts)
+    staged = stage_batches(spark, raw, staging, root, load_ts, initial_load_ts, as_landed=as_landed)
+    return load_staged(spark, root, staged) if staged else batch_report(spark, root)
+
+
+def stage_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root: str, load_ts=None, initial_load_ts=None,
+                  days: list[int] = (), as_landed: bool = False, initial_fact: bool = True) -> dict | None:
+    """Parse raw rows of batches after the last complete one and work out staging after each; None if there are none.
+
+    An empty warehouse starts from `staging` as batch 0, which gets fact rows of its own only
+    with initial_fact. `days` names batches to load even if no raw row has them. Pass the
+    result to load_staged; nothing counts before that.
     """
     lt = load_time_fn(load_ts)
-    if after == "auto":
-        after = store.last_completed(spark, root)
-    todo = raw
-    if after is not None:
-        todo = todo.filter(F.col("batch_id") > after)
-        if store.last_completed(spark, root) > after:
-            from autolot.plans.revise import revise_batches
-            return revise_batches(spark, root, in_days(todo, first_day, last_day), load_ts=load_ts)
-        state = store.read_batches(spark, root, "staging", only=[after]).select(*STAGING_COLUMNS)
-    else:
-        state = staging.select(*STAGING_COLUMNS)
-    todo = in_days(todo, first_day, last_day)
+    after = store.last_completed(spark, root)
     extra = [d for d in days if after is None or d > after]
     if after is None:
+        state = staging.select(*STAGING_COLUMNS)
         extra.append(0)
-        init_ts = initial_load_ts
-        if init_ts is None:
-            init_ts = staging.agg(F.max("updated_at").alias("m")).first()["m"]
-        lt = _with_initial(lt, init_ts)
+        if initial_load_ts is None:
+            initial_load_ts = staging.agg(F.max("updated_at").alias("m")).first()["m"]
+        lt = _with_initial(lt, initial_load_ts)
+    else:
+        raw = raw.filter(F.col("batch_id") > after)
+        state = store.read_batches(spark, root, "staging", only=[after]).select(*STAGING_COLUMNS)
     # Parse and tag raw rows once; everything after reads the stored result.
-    todo_ids = sorted(int(r["batch_id"]) for r in todo.select("batch_id").distinct().collect())
-    ids = sorted({*todo_ids, *extra})
+    raw_ids = sorted(int(r["batch_id"]) for r in raw.select("batch_id").distinct().collect())
+    ids = sorted({*raw_ids, *extra})
     if not ids:
-        return batch_report(spark, root)
-    nb = max(1, len(todo_ids))
-    spread = store.spread_for(todo.count() / nb)
+        return None
+    nb = max(1, len(raw_ids))
+    spread = store.spread_for(raw.count() / nb)
     attempt = store.new_attempt()
-    rows = tag_raw(todo)
+    rows = tag_raw(raw)
     if as_landed:
-        rows = rows.join(seen_from(todo, todo_ids), ["batch_id", "source_seq"])
+        rows = rows.join(seen_from(raw, raw_ids), ["batch_id", "source_seq"])
     tagged = store.write_batches(rows, root, "parsed_raw", attempt, spread, "source_seq", nb)
     store.write_batches(rejects_of(tagged), root, "rejects", attempt, spread, "source_seq", nb)
     counted = tagged.filter("seen_from is not null") if as_landed else tagged
     greatest = store.greatest_keys(spark, root).get("listing_id", 0)
     snaps, bidx = staging_snapshots(state, counted, lt, ids, greatest_id=greatest)
-    out = load_snapshots(spark, snaps, root, attempt, after, lt, ids)
-    counts = batch_counts(tagged, out["fact"], out["staging"], bidx, state)
-    store.write_batches(counts, root, "batch_counts", attempt, batches=nb)
+    return {"tagged": tagged, "snaps": snaps, "bidx": bidx, "state": state, "attempt": attempt, "after": after, "ids": ids,
+            "load_ts": lt, "without_fact": [] if initial_fact else [0]}
+
+
+def load_staged(spark: SparkSession, root: str, staged: dict) -> DataFrame:
+    """Load staged batches into the warehouse and make them live; returns the report of all batches."""
+    attempt, ids = staged["attempt"], staged["ids"]
+    out = load_snapshots(spark, staged["snaps"], root, attempt, staged["after"], staged["load_ts"], ids, without_fact=staged["without_fact"])
+    counts = batch_counts(staged["tagged"], out["fact"], out["staging"], staged["bidx"], staged["state"])
+    store.write_batches(counts, root, "batch_counts", attempt, batches=len(ids))
     store.commit(spark, root, attempt, out["live"], marks=out["marks"])
     return batch_report(spark, root)
 
