@@ -78,9 +78,11 @@ def parse_post_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that cannot load, with their batch, position, link and first failing reason."""
+    """Raw rows that cannot load, with their batch, position, link and first failing reason; stored as a table."""
     _, rejects = R.split_rejects(_conformed(spark, root))
-    return rejects
+    out = new_work_dir(spark, "rejects")
+    rejects.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -332,7 +334,7 @@ def refresh_marts_daily(spark: SparkSession, root: str) -> DataFrame:
     raw, staging, out = _raw(spark, root), _staging(spark, root), new_work_dir(spark, "daily-marts")
     mid = raw.select("batch_id").distinct().agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     for last_day in (mid, None):
-        L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, last_day=last_day)
+        L.replay_batches(spark, raw, staging, out, initial_load_ts=INITIAL_LOAD_TS, last_day=last_day, initial_fact=False)
         marts = L.refresh_marts(spark, out)
     money, none = "decimal(18,2)", F.lit(None)
     shown = {
@@ -349,6 +351,12 @@ def refresh_marts_daily(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def compact_fact_history(spark: SparkSession, root: str) -> DataFrame:
+    """The fact snapshots of all batches as one row per link and unchanged stretch of batches."""
+    out, _ = _replay(spark, root, initial_fact=False)
+    return L.compact_history(spark, out)
+
+
 def restate_late_days(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots published with the rows landed by each day's end, restated with all late rows: changes per batch."""
     from autolot.plans.revise import restate_late_rows
@@ -613,6 +621,22 @@ def repost_candidates(spark: SparkSession, root: str) -> DataFrame:
     return RP.repost_candidates(final_staging(spark, root))
 
 
+def _lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    from autolot.session import checkpoint_dir
+    checkpoint_dir(spark)
+    return RP.listing_lifetimes(_raw(spark, root))
+
+
+def listing_lifetime_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    """How fast each dealer sells: days between first and last sighting of its listings."""
+    return RP.lifetime_by_dealer(_lifetimes(spark, root))
+
+
+def price_drop_alerts(spark: SparkSession, root: str, min_drop: float = 0.05) -> DataFrame:
+    """Listings whose price fell by more than min_drop since first seen, with dealer and days on sale."""
+    return RP.price_drops(_good(spark, root), _lifetimes(spark, root), min_drop)
+
+
 def approx_distinct_links_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct links per crawl day (HyperLogLog++, 1% standard error)."""
     return RP.approx_distinct_links_per_day(_raw(spark, root))

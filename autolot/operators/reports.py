@@ -12,7 +12,8 @@ from autolot.functions.parse import (
     parse_price,
     year_from_text,
 )
-from autolot.operators.raw import drop_copies
+from autolot.operators.entities import seller_entities
+from autolot.operators.raw import conform_raw, drop_copies
 from autolot.operators.staging import batch_day, midnight_after
 from autolot.schemas import LENGTH_LIMITS, MISSING_TOKENS, RAW_COLUMNS
 
@@ -257,3 +258,31 @@ def top_sellers(conformed: DataFrame, n: int = 20) -> DataFrame:
     """The n sellers with the most sightings ('' excluded), counted exactly with a partial aggregation."""
     g = conformed.filter(F.col("seller") != "").groupBy("seller").agg(F.count(F.lit(1)).alias("est_rows"))
     return g.orderBy(F.desc("est_rows"), F.asc("seller")).limit(n)
+
+
+def listing_lifetimes(raw: DataFrame) -> DataFrame:
+    """link, dealer and days between the first and last sighting of every link.
+
+    The dealer is the group of sellers sharing phones (see seller_entities) that the link's
+    latest seller text belongs to; '' if it never names one.
+    """
+    rows = conform_raw(raw)
+    named = F.when(F.col("seller") != "", F.struct("batch_id", "source_seq"))
+    links = rows.groupBy("link").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"), F.max_by("seller", named).alias("seller"))
+    dealers = seller_entities(rows.select("seller").filter("seller != ''")).select("seller", F.col("entity").alias("dealer"))
+    days = F.date_diff(batch_day(F.col("last")), batch_day(F.col("first")))
+    return links.join(dealers, "seller", "left").select("link", F.coalesce("dealer", F.lit("")).alias("dealer"), days.alias("days"))
+
+
+def lifetime_by_dealer(lifetimes: DataFrame) -> DataFrame:
+    """Listings and mean, median and longest lifetime of each dealer."""
+    return lifetimes.groupBy("dealer").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("days").alias("avg_days"), F.median("days").alias("median_days"), F.max("days").alias("max_days"))
+
+
+def price_drops(good: DataFrame, lifetimes: DataFrame, min_drop: float = 0.05) -> DataFrame:
+    """Links whose latest price is below their first by more than min_drop of it, with dealer and days on sale."""
+    daily = good.groupBy("link", "batch_id").agg(F.max_by("price", "source_seq").alias("price")).filter("price != 0")
+    ends = daily.groupBy("link").agg(F.min_by("price", "batch_id").alias("first_price"), F.max_by("price", "batch_id").alias("last_price"))
+    dropped = ends.withColumn("drop_share", (F.col("first_price") - F.col("last_price")) / F.col("first_price")).filter(F.col("drop_share") > min_drop)
+    return dropped.join(lifetimes, "link").select("link", "dealer", "first_price", "last_price", "drop_share", F.col("days").alias("days_on_sale"))

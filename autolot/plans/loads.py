@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from autolot.operators import marts as M
 from autolot.operators import warehouse as W
+from autolot.operators.history import compact_snapshots
 from autolot.operators.raw import conform_raw, drop_copies, winning_rows, with_reject_reason
 from autolot.operators.staging import (
     load_time_fn,
@@ -289,6 +290,15 @@ def fact_with_business_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> Data
     return out
 
 
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact of all batches as stretches (see autolot.operators.history) to a new table and return it."""
+    fact = store.read_batches(spark, root, "fact")
+    batches = batch_index(spark.createDataFrame([(b,) for b in store.completed(spark, root, "fact")], "batch_id long"))
+    out = store.path(root, "fact_history", store.new_attempt())
+    compact_snapshots(fact_with_business_keys(fact, current_dims(spark, root)), batches).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ------------------------------------------------------------------ marts
 
 
@@ -353,11 +363,11 @@ def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root: str, load_ts=None,
                    initial_load_ts=None, after="auto", first_day: int | None = None, last_day: int | None = None,
-                   as_landed: bool = False) -> DataFrame:
+                   as_landed: bool = False, initial_fact: bool = True) -> DataFrame:
     """Apply raw batches in batch order through staging and the warehouse.
 
     Starts after the last complete batch in `root` (or from `staging` as
-    batch 0 in an empty warehouse), appends one fact snapshot per batch and
+    batch 0 in an empty warehouse, with fact rows if initial_fact), appends one fact snapshot per batch and
     returns the per-batch report (see batch_report). With nothing left to
     apply, the stored report is returned and no table changes.
 
@@ -369,7 +379,7 @@ def replay_batches(spark: SparkSession, raw: DataFrame, staging: DataFrame, root
     if after != "auto" and after is not None and store.last_completed(spark, root) > after:
         from autolot.plans.revise import revise_batches
         return revise_batches(spark, root, raw.filter(F.col("batch_id") > after), load_ts=load_ts)
-    staged = stage_batches(spark, raw, staging, root, load_ts, initial_load_ts, as_landed=as_landed)
+    staged = stage_batches(spark, raw, staging, root, load_ts, initial_load_ts, as_landed=as_landed, initial_fact=initial_fact)
     return load_staged(spark, root, staged) if staged else batch_report(spark, root)
 
 
