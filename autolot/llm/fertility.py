@@ -98,29 +98,31 @@ def script(character: str) -> str | None:
 
 
 def unfamiliar_letters(tokens: list[bytes]) -> str:
-    """A regular expression for one letter of the scripts that hardly any token is written in."""
+    """All letters of the scripts that hardly any token is written in."""
     known = Counter(name for t in tokens for name in {script(c) for c in t.decode("utf-8", "ignore") if c > "\x7f"})
-    codes = np.array([c for c in range(0x80, sys.maxunicode + 1) if (name := script(chr(c))) and name != "LATIN" and known[name] < MIN_SCRIPT_TOKENS])
-    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return "[" + "".join(f"{chr(x[0])}-{chr(x[-1])}" for x in runs) + "]"
+    return "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if (name := script(c)) and name != "LATIN" and known[name] < MIN_SCRIPT_TOKENS)
 
 
-def familiar_part(text: str | None, unfamiliar: re.Pattern) -> str | None:
+def familiar_part(text: str | None, unfamiliar: frozenset[str]) -> str | None:
     """The text without words of unfamiliar letters; nothing if they are most of its characters."""
-    if not text or text.isascii() or not unfamiliar.search(text):
+    if not text or text.isascii() or unfamiliar.isdisjoint(set(text)):
         return text
     found = text.split()
-    if 2 * len(unfamiliar.findall(text)) > sum(map(len, found)):
+    if 2 * sum(c in unfamiliar for c in text) > sum(map(len, found)):
         return ""
-    return " ".join(w for w in found if not unfamiliar.search(w))
+    return " ".join(w for w in found if unfamiliar.isdisjoint(w))
 
 
-def entropy(ids: np.ndarray) -> float:
-    """Entropy of the tokens in bits, as a share of the most that so many tokens can have."""
-    if len(ids) < 2:
-        return 1.0
-    counts = np.unique(ids, return_counts=True)[1]
-    return float(1 - (counts * np.log2(counts)).sum() / (len(ids) * np.log2(len(ids))))
+def entropies(ids: list[np.ndarray]) -> np.ndarray:
+    """Entropy of each text's tokens in bits, as a share of the most that so many tokens can have (1 below two tokens)."""
+    sizes = np.array([len(x) for x in ids], np.int64)
+    if not sizes.sum():
+        return np.ones(len(ids))
+    tokens = np.sort((np.repeat(np.arange(len(ids)), sizes) << 32) | np.concatenate(ids).astype(np.int64))
+    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    counts = np.diff(np.append(first, len(tokens)))
+    spent = np.bincount(tokens[first] >> 32, counts * np.log2(counts), len(ids))
+    return np.where(sizes < 2, 1.0, 1 - spent / np.maximum(sizes * np.log2(np.maximum(sizes, 2)), 1))
 
 
 def measure(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -135,7 +137,7 @@ def measure(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     base = docs.drop("measures")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, unfamiliar = shared.value, re.compile(letters)
+        encoder, unfamiliar = shared.value, frozenset(letters)
         broken = np.array([t.decode("utf-8", "replace").encode() != t for t in encoder.vocabulary.tokens])
         for batch in batches:
             for part in words.slices(batch, "text"):
@@ -146,16 +148,18 @@ def measure(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 found["n_fallback"] = np.array([np.count_nonzero(broken[x]) for x in ids])
                 found |= {f"judged_{k}": found[name].copy() for k, name in
                           (("chars", "word_chars"), ("bytes", "word_bytes"), ("symbols", "n_symbols"), ("tokens", "n_tokens"), ("fallback", "n_fallback"))}
-                judged = list(ids)
+                spread = entropies(ids)
+                judged_spread = spread.copy()
                 for i, text in enumerate(texts):
                     rest = familiar_part(text, unfamiliar)
                     if rest is not text:
-                        judged[i] = np.frombuffer(encoder.encode([rest])[0], "<u4")
+                        judged = np.frombuffer(encoder.encode([rest])[0], "<u4")
                         plain = rest.replace(" ", "")
                         found["judged_chars"][i], found["judged_bytes"][i] = len(plain), len(plain.encode())
                         found["judged_symbols"][i] = len(re.findall(r"[#*$%&|<>]", plain))
-                        found["judged_tokens"][i], found["judged_fallback"][i] = len(judged[i]), np.count_nonzero(broken[judged[i]])
-                columns = [pa.array(found[k].astype(np.int64)) for k in MEASURES] + [pa.array([entropy(x) for x in part_ids], pa.float64()) for part_ids in (ids, judged)]
+                        found["judged_tokens"][i], found["judged_fallback"][i] = len(judged), np.count_nonzero(broken[judged])
+                        judged_spread[i] = entropies([judged])[0]
+                columns = [pa.array(found[k].astype(np.int64)) for k in MEASURES] + [pa.array(spread), pa.array(judged_spread)]
                 struct = pa.StructArray.from_arrays(columns, names=[*MEASURES, "entropy", "judged_entropy"])
                 yield pa.RecordBatch.from_arrays([*part.columns, struct], names=[*part.schema.names, "measures"])
 
