@@ -39,7 +39,8 @@ class Rule:
     min_chars: int = 0
 
 
-NAMES = "(?i:password|passwd|secret|token|api_?key)"
+# Only A-Z fold: the automaton reads bytes, in which a long s or a Kelvin sign is no letter.
+NAMES = "(?ai:password|passwd|secret|token|api_?key)"
 RULES = (
     Rule("assign", NAMES + r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
          NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),

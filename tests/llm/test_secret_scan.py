@@ -14,6 +14,19 @@ ODD = [None, "", "password: hunter2x", 'API_KEY = "abcdefg"', "token: ab", "apik
        "-----BEGIN RSA PRIVATE KEY-----\nAbCd\n-----END RSA PRIVATE KEY-----"]
 
 
+# The three general kinds, written out: pattern, group that counts, and its least length.
+GENERAL = {"assign": (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+           "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+
+
+def test_general_kinds_fold_ascii_letters_only(spark):
+    texts = ["ſecret=abcdefgh", "ſecret=abcdefgh password=abcdefgh", "toKen=abcdefgh", "toKEN='abcdefgh' secret: ab", *[t or "" for t in ODD]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secret_scan.scan(docs).collect():
+        want = {(m.start(), kind, m.end()) for kind, (pattern, part, least) in GENERAL.items() for m in re.finditer(pattern, r.text) if len(m[part]) >= least}
+        assert {(s.start, s.kind, s.end) for s in r.secrets if s.kind in GENERAL} == want
+
+
 def expected(text):
     return [(m.start(), k, m.end()) for k, r in enumerate(secret_scan.RULES) for m in re.finditer(r.pattern, text or "") if len(m[r.part]) >= r.min_chars]
 
