@@ -8,10 +8,11 @@ sizes discards the hopeless ones; full shingle sets decide on the rest.
 
 A group of thousands of copies never makes all its pairs. Equal sets become one class
 first, and each text is compared with the smallest one of its buckets only, which joins
-most copies. Where a bucket then still holds several groups, tasks compare the members of
-different groups by two bits of every register, in blocks of bounded size, and return only
-the pairs that may be similar enough. This last comparison grows with the square of a
-crowd of texts that resemble each other but are not near-duplicates.
+most copies. Buckets that then still hold several groups form crowds: texts that resemble
+each other but may not be near-duplicates. A crowd's most central text is compared with all
+others, and each set is kept as its differences from that text's. Similar sets must have many
+differences in common, so they meet in an index of each text's rarest differences, while
+texts that merely stem from the same original hardly ever do.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ ESTIMATE_REGISTERS = 128
 MARGIN = 0.2
 BROADCAST_VALUES = 2_000_000  # of eight bytes
 NO_ID = 2**63 - 1
-BLOCK_NODES = 2_000
-PAIRS_AT_ONCE = 200_000
+# Shingles that a lesser share of a crowd has all count as equally rare.
+FREQUENT = 1 / 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -110,13 +111,8 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return most / (size_a + size_b - most)
 
 
-def low_bits(registers: np.ndarray) -> np.ndarray:
-    """The two lowest bits of each register, packed; unequal registers agree in each with a chance of one half."""
-    return np.packbits(np.concatenate([registers & 1, registers >> 1 & 1], axis=1).astype(bool), axis=1)
-
-
 def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest, registers, their low bits and band buckets of each document."""
+    """Set size, set digest, registers and band buckets of each document."""
     n_bands = REGISTERS // BAND_ROWS
     factors = words.mix(np.arange(1, n_bands * BAND_ROWS + 1, dtype=np.uint64)).reshape(n_bands, BAND_ROWS) | np.uint64(1)
     for batch in batches:
@@ -130,8 +126,7 @@ def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([r.tobytes() for r in registers[:, :ESTIMATE_REGISTERS]], pa.binary()),
-                pa.array([b.tobytes() for b in low_bits(registers)], pa.binary()),
-                pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel()))], names=["doc_id", "n_shingles", "digest", "registers", "bits", "buckets"])
+                pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel()))], names=["doc_id", "n_shingles", "digest", "registers", "buckets"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,72 +178,85 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(whole("a"), "a").join(whole("b"), "b").filter(similar("sa", "sb")).select("a", "b").distinct()
 
 
-def cells(members: DataFrame, groups: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
-    """Members of buckets that hold several groups, dealt to cells of at most about two blocks.
+def crowds_of(members: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
+    """node, component and crowd of all nodes in buckets that hold several groups.
 
-    Members outside a bucket's largest group stand on the left of a cell, all members on the
-    right. Every left block meets every right block in one cell, so that members of the
-    largest group, which need no comparison with each other, are copied once a left block.
+    Two nodes of such a bucket are in one crowd.
     """
-    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most")).filter("all > most")
-    blocks = lambda n: F.ceil(n / BLOCK_NODES).cast("int")
-    dealt = grouped.join(work.small(mixed.select("bucket", "largest", blocks(F.col("all") - F.col("most")).alias("lefts"), blocks(F.col("all")).alias("rights"))), "bucket")
-    dealt = dealt.withColumn("other", F.col("component") != F.col("largest")).withColumn(
-        "i", F.pmod(F.xxhash64("node"), "lefts").cast("int")).withColumn("j", F.pmod(F.xxhash64("node", F.lit(1)), "rights").cast("int"))
-    row = F.transform(F.sequence(F.lit(0), F.col("rights") - 1), lambda j: F.struct(F.col("i").alias("i"), j.alias("j")))
-    column = F.transform(F.sequence(F.lit(0), F.col("lefts") - 1), lambda i: F.struct(i.alias("i"), F.col("j").alias("j")))
-    placed = dealt.select("*", F.explode(F.when(F.col("other"), F.array_union(row, column)).otherwise(column)).alias("at"))
-    placed = placed.select(F.xxhash64("bucket", "at.i", "at.j").alias("cell"), "node", "component", "other",
-                           (F.col("other") & (F.col("at.i") == F.col("i"))).alias("left"), (F.col("at.j") == F.col("j")).alias("right"))
-    return placed.join(nodes.select("node", "n_shingles", "bits"), "node").repartition("cell").sortWithinPartitions("cell")
-
-
-def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by cell, cut only between cells."""
-    held = []
-    for batch in batches:
-        if batch.num_rows:
-            cell = batch.column("cell").to_numpy()
-            cut = int(np.searchsorted(cell, cell[-1]))
-            if cut:
-                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-                held = []
-            held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
+    grouped = members.join(groups, "node", "left").select("bucket", "low", "node", F.coalesce("component", "node").alias("component"))
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("greatest")).filter("least < greatest").select("bucket")
+    met = work.stored(grouped.join(work.small(mixed), "bucket").select("low", "node", "component").distinct())
+    crowds = connected_components(met.select("low", "node")).withColumnRenamed("component", "crowd")
+    return work.stored(met.select("node", "component").distinct().join(crowds, "node"))
+
 
+def centrality(shingles: pd.Series, frequent: pd.Series, n_with: pd.Series, n_members: pd.Series) -> pd.Series:
+    """Greatest for the set of a crowd with the fewest differences from all others, if rare shingles count as held by none."""
+    return pd.Series([int(2 * c[np.isin(f, s, assume_unique=True)].sum() - n * len(s)) for s, f, c, n in zip(shingles, frequent, n_with, n_members)], dtype="int64")
 
-def likely_in_cells(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of a cell's left and right nodes, of different groups, that set sizes and register bits leave possible.
 
-    The least agreement lies five standard deviations below that of sets just similar enough.
+def differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Each set's differences from its crowd's central set: their number and the rarest of them.
+
+    Sets x and y with d(x) and d(y) differences are similar enough only if they share o of
+    them, where 2 o = d(x) + d(y) - |x ^ y|, and |x ^ y| has a limit that follows from the
+    size of either. Of o shared ones, the rarest is among the d(x) - o + 1 rarest of x, and so
+    for y. `far` and `near` say how many those can be at most, for partners with no more and
+    with no fewer differences. Sets linked to the central one (`inside`) need only partners that
+    aren't, whose many differences leave fewer to look up.
     """
-    bound = percent / 100
-    bound -= 5 * np.sqrt((1 - bound) * (bound + 0.5) / REGISTERS)
-    most_unequal = int((1 - bound) * REGISTERS)
-    for table in whole_cells(batches):
-        cell, node, component, size, other, left, right = (table.column(c).to_numpy() for c in ("cell", "node", "component", "n_shingles", "other", "left", "right"))
-        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(cell), -1)
-        left, right = np.flatnonzero(left), np.flatnonzero(right)
-        first = np.searchsorted(cell[right], cell[left], "left")
-        n_right = np.searchsorted(cell[right], cell[left], "right") - first
-        done = np.cumsum(n_right)
-        at = 0
-        while at < len(left):
-            to = max(at + 1, int(np.searchsorted(done, (done[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
-            n = n_right[at:to]
-            a = np.repeat(left[at:to], n)
-            b = right[np.arange(len(a)) + np.repeat(first[at:to] - np.cumsum(n) + n, n)]
-            # Two nodes outside the largest group meet twice; the smaller one on the left counts.
-            open_pairs = (component[a] != component[b]) & (~other[b] | (node[a] < node[b])) & (
-                100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
-            a, b = a[open_pairs], b[open_pairs]
-            near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64) <= most_unequal
-            a, b = node[a[near]], node[b[near]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            at = to
+    for batch in batches:
+        out = []
+        columns = [batch.column(c) for c in ("shingles", "central", "frequent", "n_with")]
+        for i, n_members in enumerate(batch.column("n_members").to_pylist()):
+            own, central, frequent, n_with = (c[i].values.to_numpy() for c in columns)
+            lacks, adds = np.setdiff1d(central, own, assume_unique=True), np.setdiff1d(own, central, assume_unique=True)
+            shingle = np.concatenate([lacks, adds])
+            holders = np.zeros(len(shingle), np.int64)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, shingle), len(frequent) - 1)
+                holders = np.where(frequent[at] == shingle, n_with[at], 0)
+            holders[: len(lacks)] = n_members - holders[: len(lacks)]
+            n, d = len(own), len(shingle)
+            common = n - len(adds)
+            inside = 100 * common >= percent * (len(central) + n - common)
+            most = (100 - percent) * n // percent
+            far, near = most + 1, most // 2 + 1
+            if inside:
+                fewest = (d * (100 + percent) + (100 - percent) * (n - len(central))) // (2 * (100 + percent)) + 1
+                far, near = max(0, min(far, fewest)), max(0, min(near, fewest))
+            out.append((n, d, inside, far, near, shingle[np.lexsort((shingle, holders))[: max(far, near)]]))
+        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+        found = [pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("crowd", "node", "component", "central_node")), *found],
+                                         names=["crowd", "node", "component", "central_node", "n", "d", "inside", "far", "near", "rarest"])
+
+
+def linked_in_crowds(crowds: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The links (a, b) of nodes to the central node of their crowd, and all others between different groups of a crowd."""
+    own = work.stored(sets.join(crowds, "node"))
+    n_members = work.small(own.groupBy("crowd").agg(F.count("*").alias("n_members")))
+    held = own.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    held = held.join(n_members, "crowd").filter(F.col("n") > FREQUENT * F.col("n_members")).groupBy("crowd").agg(F.sort_array(F.collect_list(F.struct("shingle", "n"))).alias("held"))
+    lists = n_members.join(held, "crowd", "left").select("crowd", "n_members", *(
+        F.coalesce(F.col(f"held.{c}"), F.array().cast("array<long>")).alias(name) for c, name in (("shingle", "frequent"), ("n", "n_with"))))
+    lists = work.small(lists, 2 * F.size("frequent") + 2)
+    score = F.pandas_udf(lambda s, f, c, n: centrality(s, f, c, n), "long")
+    scored = own.join(lists, "crowd").select("crowd", "node", "digest", score("shingles", "frequent", "n_with", "n_members").alias("score"))
+    best = scored.groupBy("crowd").agg(F.max(F.struct("score", "node", "digest")).alias("best")).select("crowd", "best.node", "best.digest")
+    central = own.join(work.small(best), ["crowd", "node", "digest"]).select("crowd", F.col("node").alias("central_node"), F.col("shingles").alias("central"))
+    lists = work.small(lists.join(central, "crowd"), 2 * F.size("frequent") + F.size("central") + 3)
+    compare = lambda batches: differences(batches, percent)
+    compared = work.stored(own.join(lists, "crowd").select("crowd", "node", "component", "central_node", "shingles", "central", "frequent", "n_with", "n_members").mapInArrow(
+        compare, "crowd long, node long, component long, central_node long, n long, d long, inside boolean, far int, near int, rarest array<long>"))
+
+    index = lambda side: compared.select("crowd", F.posexplode(F.slice("rarest", F.lit(1), F.col(side))).alias("at", "shingle"), "node", "component", "n", "d", "inside").alias(side)
+    shared = F.expr(f"ceil({percent} * (far.n + near.n) / {100 + percent}) - (far.n + near.n - far.d - near.d) / 2")
+    meet = index("far").join(index("near"), (
+        F.expr("far.crowd = near.crowd AND far.shingle = near.shingle AND far.component != near.component AND NOT (far.inside AND near.inside)")
+        & F.expr("far.d > near.d OR far.d = near.d AND far.node > near.node") & (F.expr("least(far.d - far.at, near.d - near.at)") >= shared)))
+    pairs = work.stored(meet.select(F.least("far.node", "near.node").alias("a"), F.greatest("far.node", "near.node").alias("b")).distinct())
+    return compared.filter("inside AND node != central_node").select(F.col("central_node").alias("a"), F.col("node").alias("b")).unionAll(confirmed(pairs, sets, percent))
 
 
 def estimated(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
@@ -280,7 +288,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     work = Workspace(docs)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    measured = work.stored(docs.mapInArrow(features, "doc_id long, n_shingles long, digest binary, registers binary, bits binary, buckets array<long>"))
+    measured = work.stored(docs.mapInArrow(features, "doc_id long, n_shingles long, digest binary, registers binary, buckets array<long>"))
 
     # One node for each distinct set, named by the smallest document that has it.
     rows = measured.filter("n_shingles > 0").select("doc_id", "digest")
@@ -299,10 +307,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     groups = work.stored(connected_components(links))
 
     # What is left to compare are nodes of different groups that share a bucket.
-    compare = lambda batches: likely_in_cells(batches, percent)
-    close = work.stored(cells(members, groups, nodes, work).mapInArrow(compare, "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti"))
-    sets = sets_of(close.select(F.explode(F.array("a", "b")).alias("node")), docs, work)
-    found = work.stored(confirmed(close, sets, percent))
+    crowds = crowds_of(members, groups, work)
+    sets = sets_of(crowds.select("node"), docs, work)
+    found = work.stored(linked_in_crowds(crowds, sets, percent, work))
     if not found.isEmpty():
         groups = work.stored(connected_components(links.unionAll(found)))
     grouped = classes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("node"))
