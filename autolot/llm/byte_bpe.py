@@ -173,6 +173,17 @@ def decode_ids(packed: bytes | None, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
 
+def encoder_of(shared: dict) -> Encoder:
+    """The encoder for the ranks in a broadcast dictionary.
+
+    It is made once in each worker and kept in the dictionary, with its cache, for later tasks.
+    Sent by itself, it would need this package on the executors.
+    """
+    if "encoder" not in shared:
+        shared["encoder"] = Encoder(Vocabulary(shared["ranks"]))
+    return shared["encoder"]
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The default rank file, in the given folder or the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -186,12 +197,11 @@ def encode(docs: DataFrame, ranks_path: str | None = None, column: str = "text",
     `into` is replaced.
     """
     ship_with_tasks(words, sys.modules[__name__])
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(read_ranks(ranks_path or vocabulary_path()))))
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_path or vocabulary_path())})
     base = docs.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps the broadcast object, and so the cache, from task to task.
-        encoder = shared.value
+        encoder = encoder_of(shared.value)
         for batch in batches:
             for part in words.slices(batch, column):
                 ids = encoder.encode(part.column(column).to_pylist())

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autolot.llm import byte_bpe, words
+from autolot.llm.byte_bpe import encoder_of
 from autolot.session import ship_with_tasks
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -131,13 +132,13 @@ def measure(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     Null and empty texts have zero counts and entropy 1. Other columns stay.
     """
     ship_with_tasks(words, byte_bpe, sys.modules[__name__])
-    vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(ranks_path or byte_bpe.vocabulary_path()))
-    shared = docs.sparkSession.sparkContext.broadcast(byte_bpe.Encoder(vocabulary))
-    letters = unfamiliar_letters(vocabulary.tokens)
+    ranks = byte_bpe.read_ranks(ranks_path or byte_bpe.vocabulary_path())
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    letters = unfamiliar_letters(byte_bpe.Vocabulary(ranks).tokens)
     base = docs.drop("measures")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, unfamiliar = shared.value, frozenset(letters)
+        encoder, unfamiliar = encoder_of(shared.value), frozenset(letters)
         broken = np.array([t.decode("utf-8", "replace").encode() != t for t in encoder.vocabulary.tokens])
         for batch in batches:
             for part in words.slices(batch, "text"):

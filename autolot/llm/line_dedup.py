@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autolot.llm import words
+from autolot.llm.columns import put_back, set_aside
 from autolot.session import checkpoint_dir, ship_with_tasks
 
 LINES = "hi long, lo long, doc_id long, text_key long, pos long"
@@ -143,18 +144,20 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     return dropped.select("doc_id", "text_key", F.size("dropped").cast("long").alias("n_dropped"), pack("dropped").alias("keep_bitmap"))
 
 
-def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The documents with all their columns, their text cut to the kept lines, and n_dropped.
+def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame, count_as: str | None = "n_dropped") -> DataFrame:
+    """The documents with all their columns and their text cut to the kept lines.
 
-    A null text stays null. Columns of docs named like those of the bitmaps don't clash.
+    The number of dropped lines is added as column count_as, in place of one of that name;
+    None adds no column. A null text stays null. Columns of any other names don't clash.
     """
     ship_with_tasks(words, sys.modules[__name__])
     cut = F.pandas_udf(lambda texts, maps: pd.Series([None if t is None else kept_lines(t, b) for t, b in zip(texts, maps)]), "string")
     kept = bitmaps.select(F.struct("doc_id", "text_key").alias("_of"), F.struct("n_dropped", "keep_bitmap").alias("_kept"))
     key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_key"))
     # The bitmaps are far smaller than the texts: hashing them spares the texts a sort.
-    joined = docs.withColumn("_key", key).join(kept.hint("shuffle_hash"), F.col("_key") == F.col("_of"), "left")
+    joined = set_aside(docs, "doc_id", "text").withColumn("_key", key).join(kept.hint("shuffle_hash"), F.col("_key") == F.col("_of"), "left")
     shorter = cut(F.when(F.col("_kept").isNotNull(), F.col("text")), F.col("_kept.keep_bitmap"))
     text = F.when(F.col("_kept").isNotNull(), shorter).otherwise(F.col("text"))
-    return joined.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-                         F.coalesce("_kept.n_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+    count = [F.coalesce("_kept.n_dropped", F.lit(0)).cast("long").alias(count_as)] if count_as else []
+    columns = [c for c in docs.columns if c != count_as]
+    return joined.select(*(text.alias("text") if c == "text" else column for c, column in zip(columns, put_back(columns, "doc_id", "text"))), *count)

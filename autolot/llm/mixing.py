@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autolot.llm.columns import put_back, set_aside
 from autolot.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,7 +113,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int =
     The document on which a source's budget ends comes last with just the words that are
     left. Documents that aren't taken, such as those without words, drop out.
     """
-    rows = measured(docs, seed)
+    used = "doc_id", "source", "text"
+    rows = measured(set_aside(docs, *used), seed)
     plan = mixing_plan(ranged(rows.select("source", "_size", "_key")), weights, max_epochs)
     taken = with_plan(rows, plan).filter("_taken > 0")
     copies = taken.withColumn("_left", F.explode(F.transform(F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1),
@@ -121,4 +123,4 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: int =
     lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.array_join(F.slice(pieces, F.lit(1), (F.col("_left") + lead).cast("int")), "")
     text = F.when(F.col("_left") < F.col("_size"), cut).otherwise(F.col("text"))
-    return copies.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return copies.select(*(text.alias("text") if c == "text" else column for c, column in zip(docs.columns, put_back(docs.columns, *used))))

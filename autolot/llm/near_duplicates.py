@@ -319,6 +319,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents, with all their columns, without those that are near-duplicates of one with a smaller doc_id."""
+    """The documents, with all their columns, without those that are near-duplicates of one with a smaller doc_id.
+
+    Rows without a doc_id all stay, as do rows that repeat a kept doc_id.
+    """
     dropped = near_duplicate_groups(docs, percent).filter("component_id < doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from autolot.llm.columns import put_back, set_aside
 from autolot.session import checkpoint_dir, new_work_dir
 
 # Forms of the patterns that don't look at the same characters again and again: a match
@@ -138,7 +139,7 @@ def personal_data(docs: DataFrame, disclosure: float = 0.97) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     folder = new_work_dir(spark, "personal-data")
-    keyed = docs.drop("personal").withColumn("_key", F.xxhash64("text"))
+    keyed = set_aside(docs.drop("personal"), "text").withColumn("_key", F.xxhash64("text"))
     found = with_entities(keyed.select("_key", "text")).filter(F.size("_entities") > 0).select("_key", "_entities", terms("text").alias("_words"))
     found.write.parquet(f"{folder}/entities")
     found = spark.read.schema(found.schema).parquet(f"{folder}/entities")
@@ -161,7 +162,7 @@ def personal_data(docs: DataFrame, disclosure: float = 0.97) -> DataFrame:
     plain = F.transform("_entities", lambda e: F.struct(e["start"].alias("start"), e["place"].alias("place"), e["end"].alias("end"), e["kind"].alias("kind")))
     spans = F.transform(F.array_sort(F.concat(plain, as_terms)), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return joined.withColumn("personal", F.coalesce(spans, none)).select(*(f"`{c}`" for c in docs.columns if c != "personal"), "personal")
+    return joined.withColumn("personal", F.coalesce(spans, none)).select(*put_back([c for c in docs.columns if c != "personal"], "text"), "personal")
 
 
 def sanitised(found: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@ Each stage takes (spark, docs, folder), with docs in the columns of the document
 and returns the documents for the next stage; the last adds token ids. `run` stores every
 stage's result in the shared folder and goes on from there, so a lost executor never
 costs more than the stage that it worked on.
+
+All stages take null, empty and very long texts, repeated rows and empty tables, and keep
+columns of any other names as they are. Null texts have no words, so the quality rules drop them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolot.llm import byte_bpe, fertility, line_dedup, mixing, near_duplicates
+from autolot.llm.columns import put_back, set_aside
 from autolot.session import new_work_dir
 
 
@@ -20,12 +24,13 @@ def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or aren't text in their language."""
-    return fertility.judge(fertility.measure(docs)).filter("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    used = "text", "lang"
+    return fertility.judge(fertility.measure(set_aside(docs, *used))).filter("kept").select(*put_back(docs.columns, *used))
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep each line that several documents share in one of them only."""
-    return with_length(line_dedup.apply_keep_bitmaps(docs, line_dedup.keep_bitmaps(docs)), docs.columns)
+    return with_length(line_dedup.apply_keep_bitmaps(docs, line_dedup.keep_bitmaps(docs), count_as=None), docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -60,6 +60,22 @@ def test_copies_edits_and_odd_rows(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in brute_force(rows).items() if d == c}
 
 
+def test_crowd_of_edits_of_one_text(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    base = [word() for _ in range(150)]
+    rows = []
+    for i in range(500):  # from near copies of the base to texts that only resemble it, and pairs of those
+        copy = [word() if rng.random() < i % 10 / 100 else w for w in base]
+        rows.append((10 * i, " ".join(copy)))
+        if i % 25 == 9:
+            copy[rng.randrange(150)] = word()
+            rows.append((10 * i + 1, " ".join(copy)))
+    want = brute_force(rows)
+    assert len({c for _, c in want.values()}) > 100
+    assert grouped(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == want
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "other words here"), (3, None), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
