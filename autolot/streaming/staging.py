@@ -1,52 +1,83 @@
 """Staging kept current from raw rows read as a stream.
 
 Each micro-batch is conformed and checked like a batch load; its rejects
-are written as they arrive, and its loadable rows are merged into the
-stored staging state: per link the row with the greatest (batch_id,
+are written as they arrive, and its last loadable row per link is written as
+a set of changes, without reading what is stored already. Staging is the
+merge of all changes: per link the row with the greatest (batch_id,
 source_seq) wins, whatever the arrival order, so late rows and repeated
-rows end where the batch load ends. A link gets its listing_id the first
-time it is seen, above every id given before, and keeps it. The state is
-written as a new version per micro-batch, derived only from the previous
-version and the micro-batch, so a restart from the checkpoint that replays
-a micro-batch rewrites the same version.
+rows end where the batch load ends. Every change brings a listing_id above
+those of earlier micro-batches and the smallest one counts, so a link keeps
+the id it got when it was first seen.
+
+Once the changes outnumber the rows they apply to, they are merged into a new
+base. So the work of a micro-batch follows its own rows, and readers never
+merge more changes than about the table's own size. A restart from the
+checkpoint that replays a micro-batch rewrites the same folders.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolot.operators.raw import winning_rows
-from autolot.operators.staging import load_time_fn, new_link_ids, staging_values
+from autolot.operators.staging import load_time_fn, max_listing_id, new_link_ids, staging_values
 from autolot.plans.loads import good_of, rejects_of, tag_raw
 from autolot.schemas import RAW_SCHEMA, STAGING_COLUMNS
 from autolot.streaming.paths import stream_source, versions
 
 STATE_COLUMNS = STAGING_COLUMNS + ["batch_id", "source_seq"]
 
+# Ids set apart for each micro-batch, more than it can have links.
+IDS_PER_EPOCH = 1 << 32
+
 
-def merge_batch(state: DataFrame, micro: DataFrame, load_ts) -> DataFrame:
-    """State after one micro-batch of conformed, tagged raw rows."""
-    lt = load_time_fn(load_ts)
+def changes_of(micro: DataFrame, load_ts, start: int) -> DataFrame:
+    """The last loadable row per link of a micro-batch, in staging columns, with ids above `start`."""
     wins = winning_rows(good_of(micro))
-    vals = staging_values(wins, lt).join(wins.select("link", "source_seq"), "link")
-    cur = state.alias("c")
-    j = vals.alias("w").join(cur, "link", "full_outer")
-    w_newer = F.col("w.batch_id").isNotNull() & (
-        F.col("c.batch_id").isNull()
-        | (F.struct(F.col("w.batch_id"), F.col("w.source_seq")) > F.struct(F.col("c.batch_id"), F.col("c.source_seq"))))
-    cols = [c for c in STATE_COLUMNS if c not in ("link", "listing_id")]
-    known = j.filter(F.col("c.listing_id").isNotNull()).select(
-        F.col("c.listing_id").alias("listing_id"), "link",
-        *[F.when(w_newer, F.col(f"w.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols])
-    start = state.agg(F.max("listing_id").alias("m")).first()["m"] or 0
-    fresh = j.filter(F.col("c.listing_id").isNull()).select(
-        "link", F.col("w.first_batch").alias("first_batch"), F.col("w.first_seq").alias("first_seq"),
-        *[F.col(f"w.{c}").alias(c) for c in cols])
-    fresh = new_link_ids(fresh, int(start)).drop("first_batch", "first_seq")
-    return known.unionByName(fresh).select(*STATE_COLUMNS)
+    rows = staging_values(wins, load_time_fn(load_ts)).join(wins.select("link", "source_seq"), "link")
+    return new_link_ids(rows, start).select(*STATE_COLUMNS)
+
+
+def merged(changes: DataFrame) -> DataFrame:
+    """One row per link: the newest raw row's values under the first id that the link got."""
+    values = [c for c in STATE_COLUMNS if c not in ("link", "listing_id")]
+    newest = F.max_by(F.struct(*values), F.struct("batch_id", "source_seq"))
+    return (changes.groupBy("link").agg(F.min("listing_id").alias("listing_id"), newest.alias("newest"))
+            .select("link", "listing_id", "newest.*").select(*STATE_COLUMNS))
+
+
+class StagingChanges:
+    """Stored changes of a stream over an initial staging table, and the bases merged from them."""
+
+    def __init__(self, initial: DataFrame, out: str):
+        self.initial, self.out = initial, out
+        self.first_id = max_listing_id(initial)
+
+    def _stored(self, spark: SparkSession, kind: str, epochs: list[int]) -> DataFrame:
+        return spark.read.schema(self.initial.schema).parquet(*(f"{self.out}/{kind}/epoch={e}" for e in epochs))
+
+    def parts(self, spark: SparkSession, epoch: int) -> tuple[DataFrame, DataFrame | None]:
+        """The newest base from before an epoch, and the changes after it up to the epoch."""
+        bases = [e for e in versions(spark, f"{self.out}/bases") if e < epoch]
+        base = self._stored(spark, "bases", bases[-1:]) if bases else self.initial
+        recent = [e for e in versions(spark, f"{self.out}/changes") if (bases[-1] if bases else -1) < e <= epoch]
+        return base, self._stored(spark, "changes", recent) if recent else None
+
+    def add(self, micro: DataFrame, epoch: int, load_ts) -> None:
+        spark = micro.sparkSession
+        start = self.first_id + epoch * IDS_PER_EPOCH
+        changes_of(micro, load_ts, start).write.mode("overwrite").parquet(f"{self.out}/changes/epoch={epoch}")
+        base, recent = self.parts(spark, epoch)
+        # Counts of stored rows come from the files' footers.
+        if recent.count() > base.count():
+            merged(base.unionByName(recent)).write.mode("overwrite").parquet(f"{self.out}/bases/epoch={epoch}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Staging after all stored changes."""
+        stored = versions(spark, f"{self.out}/changes")
+        base, recent = self.parts(spark, stored[-1] + 1 if stored else 0)
+        return base if recent is None else merged(base.unionByName(recent))
 
 
 def raw_to_staging_stream(spark: SparkSession, raw_path: str, staging: DataFrame, out: str,
@@ -57,24 +88,16 @@ def raw_to_staging_stream(spark: SparkSession, raw_path: str, staging: DataFrame
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     raw = reader.parquet(src)
-    state_root = os.path.join(out, "state")
-    rejects_root = os.path.join(out, "rejects")
     initial = staging.select(*STAGING_COLUMNS, F.lit(-1).cast("long").alias("batch_id"),
                              F.lit(-1).cast("long").alias("source_seq"))
+    changes = StagingChanges(initial, out)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
         tagged = tag_raw(batch)
-        rejects_of(tagged).write.mode("overwrite").parquet(os.path.join(rejects_root, f"epoch={epoch}"))
-        before = [v for v in versions(s, state_root) if v < epoch]
-        state = s.read.parquet(os.path.join(state_root, f"epoch={before[-1]}")) if before else initial
-        merge_batch(state, tagged, load_ts).write.mode("overwrite").parquet(
-            os.path.join(state_root, f"epoch={epoch}"))
+        rejects_of(tagged).write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
+        changes.add(tagged, epoch, load_ts)
 
-    q = (raw.writeStream.option("checkpointLocation", os.path.join(out, "checkpoint"))
+    q = (raw.writeStream.option("checkpointLocation", f"{out}/checkpoint")
          .foreachBatch(apply).trigger(availableNow=True).start())
     q.awaitTermination()
-    stored = versions(spark, state_root)
-    if not stored:
-        return initial
-    return spark.read.parquet(os.path.join(state_root, f"epoch={stored[-1]}"))
+    return changes.current(spark)

@@ -11,7 +11,8 @@ from autolot.operators import runlog as RL
 from autolot.operators.staging import empty_staging
 from autolot.plans import loads as L
 from autolot.streaming.runlog import run_log_stream
-from autolot.streaming.staging import raw_to_staging_stream
+from autolot.streaming.paths import versions
+from autolot.streaming.staging import STATE_COLUMNS, StagingChanges, raw_to_staging_stream
 from tests.test_golden_run import ROWS, raw_frame
 
 
@@ -47,6 +48,26 @@ def test_stream_staging_matches_batch_with_late_and_repeated_rows(spark, scheme)
     assert len(set(ids)) == len(ids) == 6
 
 
+def test_micro_batches_write_their_own_rows_and_links_keep_their_first_id(spark, tmp_path):
+    raw = raw_frame(spark, ROWS)
+    known = L.apply_raw(empty_staging(spark), raw.filter("batch_id = 1"), load_ts=dt.datetime(2024, 3, 10))
+    initial = known.selectExpr("*", "-1L as batch_id", "-1L as source_seq").select(*STATE_COLUMNS)
+    changes = StagingChanges(initial, str(tmp_path))
+    given = {r.link: r.listing_id for r in known.collect()}
+    arrivals = [raw.filter("batch_id = 2"), raw.filter("batch_id = 1"), raw.limit(0), raw, raw.filter("batch_id = 2")]
+    for epoch, rows in enumerate(arrivals):
+        for _ in range(2 if epoch == 1 else 1):  # The second micro-batch is replayed.
+            changes.add(L.tag_raw(rows), epoch, dt.datetime(2024, 3, 10))
+        written = spark.read.parquet(f"{tmp_path}/changes/epoch={epoch}")
+        assert written.count() == L.good_of(L.tag_raw(rows)).select("link").distinct().count()
+        now = {r.link: r.listing_id for r in changes.current(spark).collect()}
+        assert now | given == now and len(set(now.values())) == len(now)
+        given = now
+    assert versions(spark, f"{tmp_path}/bases")
+    want = L.apply_raw(empty_staging(spark), raw, load_ts=dt.datetime(2024, 3, 10)).drop("listing_id")
+    assert sorted(changes.current(spark).select(*want.columns).collect(), key=lambda r: r.link) == sorted(want.collect(), key=lambda r: r.link)
+
+
 def test_stream_run_log_matches_batch(spark, sf001):
     events = spark.read.parquet(os.path.join(sf001, "run_events.parquet"))
     base = os.path.join(tempfile.gettempdir(), "autolot-events-" + uuid.uuid4().hex[:8])
