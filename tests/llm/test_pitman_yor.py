@@ -50,6 +50,22 @@ def test_held_out_documents_are_more_probable_than_by_the_baseline(spark, sf001)
     assert perplexity("score") < 0.8 * perplexity("base_score")
 
 
+def test_scores_hardly_depend_on_the_number_of_buckets(spark, monkeypatch, sf0001):
+    per_token = []
+    for words_per_bucket in (10**9, 1000):
+        monkeypatch.setattr(pitman_yor, "WORDS_PER_BUCKET", words_per_bucket)
+        rows = [r for r in queries.language_model_scores(spark, sf0001).collect() if r.held_out]
+        per_token.append(sum(r.score for r in rows) / sum(r.n_tokens for r in rows))
+    assert per_token[0] == pytest.approx(per_token[1], abs=0.02)
+
+
+def test_words_beyond_the_contexts_are_predicted_by_the_root(spark, sf0001):
+    docs = queries.documents(spark, sf0001)
+    cost = lambda contexts: [-r.score for r in pitman_yor.score(docs, pitman_yor.Model(contexts=contexts)).collect() if r.held_out]
+    few, all_words = cost(10), cost(10**6)
+    assert len(few) == len(all_words) and sum(all_words) < 0.98 * sum(few)
+
+
 def test_probabilities_add_up_to_one(spark):
     """Texts of one word, scored after the same start, cover the vocabulary; what is left is for unknown words."""
     rng = np.random.default_rng(3)
