@@ -59,6 +59,13 @@ def test_scores_hardly_depend_on_the_number_of_buckets(spark, monkeypatch, sf000
     assert per_token[0] == pytest.approx(per_token[1], abs=0.02)
 
 
+def test_most_frequent_words_leave_out_ties_for_the_last_place(spark):
+    counted = spark.createDataFrame([(1, 9), (2, 5), (3, 5), (4, 2)], "word long, n long")
+    chosen = lambda most: sorted(r.word for r in pitman_yor.most_frequent(counted, most).collect())
+    assert [chosen(k) for k in range(6)] == [[], [1], [1], [1, 2, 3], [1, 2, 3, 4], [1, 2, 3, 4]]
+    assert pitman_yor.most_frequent(counted.limit(0), 3).count() == 0
+
+
 def test_words_beyond_the_contexts_are_predicted_by_the_root(spark, sf0001):
     docs = queries.documents(spark, sf0001)
     cost = lambda contexts: [-r.score for r in pitman_yor.score(docs, pitman_yor.Model(contexts=contexts)).collect() if r.held_out]
