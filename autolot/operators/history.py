@@ -15,14 +15,21 @@ def compact_snapshots(snapshots: DataFrame, batches: DataFrame) -> DataFrame:
 
     `batches` numbers the batch ids from 0 (idx). Returns link, from_batch, to_batch, batches (how
     many) and the values. A value that comes back, or a link that was away, starts a new stretch.
+    Rows of `snapshots` belong to one batch, or hold until next_batch if they have it (NULL: to the end).
     """
     by_batch = Window.partitionBy("link").orderBy("idx")
-    rows = snapshots.join(F.broadcast(batches), "batch_id").select("link", "batch_id", "idx", F.struct(*VALUES).alias("now"))
-    same = (F.lag("idx").over(by_batch) == F.col("idx") - 1) & F.lag("now").over(by_batch).eqNullSafe(F.col("now"))
+    if "next_batch" in snapshots.columns:
+        ends = batches.select(F.col("batch_id").alias("next_batch"), (F.col("idx") - 1).alias("last"))
+        snapshots = snapshots.join(F.broadcast(ends), "next_batch", "left").withColumn("last", F.coalesce("last", F.lit(batches.count() - 1)))
+    else:
+        snapshots = snapshots.withColumn("last", F.lit(None).cast("int"))
+    rows = snapshots.join(F.broadcast(batches), "batch_id").select("link", "idx", F.coalesce("last", "idx").alias("last"), F.struct(*VALUES).alias("now"))
+    same = (F.lag("last").over(by_batch) == F.col("idx") - 1) & F.lag("now").over(by_batch).eqNullSafe(F.col("now"))
     marked = rows.withColumn("starts", F.when(same, 0).otherwise(1))
     numbered = marked.withColumn("stretch", F.sum("starts").over(by_batch))
-    out = numbered.groupBy("link", "stretch").agg(F.min("batch_id").alias("from_batch"), F.max("batch_id").alias("to_batch"),
-                                                  F.count(F.lit(1)).alias("batches"), F.first("now").alias("now"))
+    out = numbered.groupBy("link", "stretch").agg(F.min("idx").alias("idx"), F.max("last").alias("last"), F.first("now").alias("now"))
+    named = lambda at, name: F.broadcast(batches.select(F.col("idx").alias(at), F.col("batch_id").alias(name)))
+    out = out.withColumn("batches", (F.col("last") - F.col("idx") + 1).cast("long")).join(named("idx", "from_batch"), "idx").join(named("last", "to_batch"), "last")
     return out.select("link", "from_batch", "to_batch", "batches", "now.*")
 
 
