@@ -32,9 +32,14 @@ STATE_COLUMNS = STAGING_COLUMNS + ["batch_id", "source_seq"]
 IDS_PER_EPOCH = 1 << 32
 
 
-def changes_of(micro: DataFrame, load_ts, start: int) -> DataFrame:
-    """The last loadable row per link of a micro-batch, in staging columns, with ids above `start`."""
-    wins = winning_rows(good_of(micro))
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write rows that several steps need, so that they are worked out once; returns them as read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def changes_of(wins: DataFrame, load_ts, start: int) -> DataFrame:
+    """The winning rows of a micro-batch, one per link, in staging columns, with ids above `start`."""
     rows = staging_values(wins, load_time_fn(load_ts)).join(wins.select("link", "source_seq"), "link")
     return new_link_ids(rows, start).select(*STATE_COLUMNS)
 
@@ -67,7 +72,8 @@ class StagingChanges:
     def add(self, micro: DataFrame, epoch: int, load_ts) -> None:
         spark = micro.sparkSession
         start = self.first_id + epoch * IDS_PER_EPOCH
-        changes_of(micro, load_ts, start).write.mode("overwrite").parquet(f"{self.out}/changes/epoch={epoch}")
+        wins = stored(winning_rows(good_of(micro)), f"{self.out}/winning_rows/epoch={epoch}")
+        changes_of(wins, load_ts, start).write.mode("overwrite").parquet(f"{self.out}/changes/epoch={epoch}")
         base, recent = self.parts(spark, epoch)
         # Counts of stored rows come from the files' footers.
         if recent.count() > base.count():
@@ -93,7 +99,7 @@ def raw_to_staging_stream(spark: SparkSession, raw_path: str, staging: DataFrame
     changes = StagingChanges(initial, out)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        tagged = tag_raw(batch)
+        tagged = stored(tag_raw(batch), f"{out}/parsed_raw/epoch={epoch}")
         rejects_of(tagged).write.mode("overwrite").parquet(f"{out}/rejects/epoch={epoch}")
         changes.add(tagged, epoch, load_ts)
 

@@ -46,6 +46,8 @@ def test_stream_staging_matches_batch_with_late_and_repeated_rows(spark, scheme)
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
     ids = [r.listing_id for r in got.collect()]
     assert len(set(ids)) == len(ids) == 6
+    # The rows of each micro-batch are parsed once, and all later steps read them from there.
+    assert len(versions(spark, os.path.join(base, "out", "parsed_raw"))) == len(files)
 
 
 def test_micro_batches_write_their_own_rows_and_links_keep_their_first_id(spark, tmp_path):
