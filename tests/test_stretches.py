@@ -18,3 +18,16 @@ def test_a_row_is_stored_once_and_read_for_every_batch(spark):
     fact = store.read_batches(spark, root, "fact").orderBy("fact_id").select("fact_id", "batch_id", "link", (F.col("price") / 10**9).cast("int")).collect()
     assert list(map(tuple, fact)) == [(1, 1, "a", 1), (2, 2, "a", 1), (3, 2, "b", 2), (4, 3, "a", 1), (5, 3, "b", 2), (6, 3, "c", 3),
                                       (7, 4, "a", 4), (8, 4, "b", 2), (9, 4, "c", 3)]
+
+
+def test_copies_of_raw_rows_are_dropped_where_their_batch_already_is(spark):
+    row = (1, 1, "a", "Kia Morning", "2015", "1 Tỷ", "Huế", "1/3/2024", "5", "Đỏ")
+    shuffles = []
+
+    def tagged(rows):
+        out = L.tag_raw(rows)
+        shuffles.append(out._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return out
+
+    assert store.write_batches(raw_frame(spark, [row, row]), new_root(), "parsed_raw", "a", batches=2, then=tagged).count() == 1
+    assert shuffles == [1]
