@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from autolot.operators.staging import empty_staging
 from autolot.plans import loads as L
 from autolot.plans import store
+from autolot.plans.revise import revise_batches
 from tests.test_golden_run import LOAD_TS, new_root, raw_frame
 
 
@@ -20,6 +21,25 @@ def test_a_row_is_stored_once_and_read_for_every_batch(spark):
                                       (7, 4, "a", 4), (8, 4, "b", 2), (9, 4, "c", 3)]
 
 
+def test_a_correction_stores_unchanged_rows_once_and_keeps_fact_ids(spark):
+    row = lambda batch, link, price: (batch, 1, link, "Kia Morning", "2015", price, "Huế", "1/3/2024", "5", "Đỏ")
+    raw = raw_frame(spark, [row(1, "a", "1 Tỷ"), row(2, "b", "2 Tỷ"), *(row(b, "c", "3 Tỷ") for b in range(3, 9))])
+    root = new_root()
+    L.replay_batches(spark, raw, empty_staging(spark), root, load_ts=LOAD_TS, initial_load_ts=LOAD_TS)
+    ids = lambda: {(r.batch_id, r.link): r.fact_id for r in store.read_batches(spark, root, "fact").collect()}
+    given = ids()
+    for again, links in (("d", "acd"), ("e", "ace"), ("b", "abc")):
+        revise_batches(spark, root, raw_frame(spark, [row(2, again, "2 Tỷ")]))
+        attempt = store.completed(spark, root, "fact")[8]
+        for table in ("staging", "fact"):
+            # a and the link of batch 2 once, c for each day that saw it.
+            assert store.read_stored(spark, root, table)[0].filter(F.col("attempt") == attempt).count() == 8
+        now = ids()
+        assert sorted(now) == sorted((b, k) for b in range(1, 9) for k in links if b > 2 or k != "c" and (b > 1 or k == "a"))
+        assert len(set(now.values())) == len(now)
+        assert all(now[k] == given[k] for k in now if k[1] in "ac")
+
+
 def test_copies_of_raw_rows_are_dropped_where_their_batch_already_is(spark):
     row = (1, 1, "a", "Kia Morning", "2015", "1 Tỷ", "Huế", "1/3/2024", "5", "Đỏ")
     shuffles = []
