@@ -1,14 +1,18 @@
 """A hierarchical Pitman-Yor language model, trained and applied in blocks of documents.
 
-The root restaurant serves all words. Each of the most frequent words has a restaurant of
-its own for the words that follow it, and all of these share the root as their parent: a
-new table there is a customer of the root. Other words are predicted by the root alone.
+The root restaurant serves all words. Every word of the corpus has a restaurant of its own
+for the words that follow it, and all of these share the root as their parent. For the most
+frequent words a new table there is a customer of the root, and all are seated together. The
+restaurants of the other words are small, so each is seated whole in one task, once the root
+is finished; to the root, each of their customers has a table of its own.
 
 A block of documents is stored once, as numbers into the sorted words of the block. It asks
 for what the model knows about its words and word pairs; requests go to the task that holds
 a word's share of the corpus. There all customers are seated anew, again and again, by Gibbs
-sampling, and every kept sample of the seating is sent back to the blocks that asked. A
-text's probability is that of its tokens, each averaged over the samples.
+sampling, and every kept sample of the seating is sent back to the blocks that asked. These
+then send the tokens that follow rarer words to the tasks that hold those words' restaurants,
+and get back their share of each text's score. A text's probability is that of its tokens,
+each averaged over the samples.
 """
 
 from __future__ import annotations
@@ -30,18 +34,26 @@ from autolot.session import checkpoint_dir, new_work_dir, ship_with_tasks
 END = np.uint64(0)
 BLOCK_BYTES = 12_000_000
 WORDS_PER_BUCKET = 250_000
+# Tokens after rarer words that one task handles at a time.
+FOLLOWERS_PER_BUCKET = 1_500_000
 # Dishes with more customers get their tables by an approximation that is the better the more there are.
 EXACT = 200
 DRAWN_AT_ONCE = 4_000_000
 BLOCKS = "block long, doc_ids binary, lengths binary, held_out binary, tokens binary, words binary, frequent array<struct<word:long,n:long>>"
 REQUESTS = "bucket int, block long, words binary, counts binary, pair_word binary, pair_context binary, pair_counts binary"
 REPLIES = "block long, bucket int, counts binary, customers binary, tables binary, pair_counts binary, pair_tables binary, totals array<long>"
+TEXTS = "array<struct<doc_id:long,held_out:boolean,n_tokens:long,n_known:long,base_score:double,score:double>>"
+FOLLOWERS = f"bucket int, block long, contexts binary, context_pairs binary, words binary, chances binary, pair_word binary, pair_tokens binary, text_of binary, texts {TEXTS}"
+SHARES = f"block long, shares binary, texts {TEXTS}"
+TEXTS_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                                 ("base_score", pa.float64()), ("score", pa.float64())]))
 
 
 @dataclass(frozen=True)
 class Model:
     """Size and parameters: discounts and concentrations of the root and of the other restaurants.
 
+    The restaurants of up to `contexts` words are seated together with the root, those of all others after it.
     The seatings of the first `rounds` aren't kept; `samples` of them follow.
     """
 
@@ -65,6 +77,15 @@ def unpack(packed: bytes, kind: str = "<u4") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as packed steps, which have fewer bytes than the hashes."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)), "<u8")
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, "<u8"), dtype=np.uint64)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """Documents as numbers into their block's sorted word hashes, each text closed by END."""
     task, n = TaskContext.get().partitionId(), 0
@@ -99,9 +120,9 @@ class Block:
         training = np.repeat(~self.held_out, self.lengths)
         self.counts = np.bincount(self.tokens[training], minlength=len(self.words))
         # The word before a text is the END of another one.
-        before = np.concatenate([np.searchsorted(self.words, [END]), self.tokens[:-1]])
+        self.before = np.concatenate([np.searchsorted(self.words, [END]), self.tokens[:-1]])
         at = np.minimum(np.searchsorted(contexts, self.words), len(contexts) - 1)
-        self.context = np.where(contexts[at] == self.words, at, -1)[before]
+        self.context = np.where(contexts[at] == self.words, at, -1)[self.before]
         self.paired = np.flatnonzero(self.context >= 0)
         key = self.tokens[self.paired] * len(contexts) + self.context[self.paired]
         self.pairs, self.pair_of = np.unique(key, return_inverse=True)
@@ -163,7 +184,7 @@ def seat(table: pa.Table, model: Model, sizes: np.ndarray, n_buckets: int) -> pa
     """
     n_contexts = len(sizes)
     rows = sorted(table.to_pylist(), key=lambda r: r["block"])
-    asked = [np.frombuffer(r["words"], np.uint64) for r in rows]
+    asked = [unpack_sorted(r["words"]) for r in rows]
     vocabulary, word_of = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.bincount(word_of, np.concatenate([unpack(r["counts"]) for r in rows]), len(vocabulary)).astype(np.int64)
     parts = np.split(word_of, np.cumsum([len(a) for a in asked])[:-1])
@@ -199,8 +220,12 @@ def seat(table: pa.Table, model: Model, sizes: np.ndarray, n_buckets: int) -> pa
     return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["block", "bucket", "counts", "customers", "tables", "pair_counts", "pair_tables", "totals"])
 
 
-def block_scores(block: Block, replies: list[dict], totals: np.ndarray, model: Model, n_contexts: int) -> list[np.ndarray]:
-    """Known tokens, base score and model score of each text of a block."""
+def block_scores(block: Block, replies: list[dict], totals: np.ndarray, model: Model, n_contexts: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Known tokens, base score and model score of each text of a block.
+
+    The model score leaves out the tokens after rarer words that were seen in training. These
+    are returned too, with the root's probability of each word of the block.
+    """
     s = model.samples
     replies = sorted(replies, key=lambda r: r["bucket"])
     gather = lambda name: np.concatenate([unpack(r[name]) for r in replies])
@@ -211,7 +236,8 @@ def block_scores(block: Block, replies: list[dict], totals: np.ndarray, model: M
     counts = gather("counts")
     root = np.maximum(samples("customers") - model.root_discount * samples("tables"), 0) + (model.root_concentration + model.root_discount * root_tables) / (v + 1)
     root /= model.root_concentration + root_customers
-    chance = root.mean(axis=0)[block.tokens]
+    by_root = root.mean(axis=0)
+    chance = by_root[block.tokens]
     if len(block.paired):
         context = block.context[block.paired]
         seated = np.maximum(gather("pair_counts") - model.discount * samples("pair_tables"), 0)[:, block.pair_of]
@@ -219,7 +245,78 @@ def block_scores(block: Block, replies: list[dict], totals: np.ndarray, model: M
         chance[block.paired] = ((seated + parent) / (model.concentration + of_context[0, context])).mean(axis=0)
     base = np.log10((counts + 0.1) / (n + 0.1 * (v + 1)))[block.tokens]
     first = np.cumsum(block.lengths) - block.lengths
-    return [np.add.reduceat(x, first) for x in ((counts > 0)[block.tokens].astype(np.int64), base, np.log10(chance))]
+    rarer = (block.context < 0) & (counts > 0)[block.before]
+    own = np.where(rarer, 0, np.log10(chance))
+    return [np.add.reduceat(x, first) for x in ((counts > 0)[block.tokens].astype(np.int64), base, own)], np.flatnonzero(rarer), by_root
+
+
+def followers(block: Block, number: int, rarer: np.ndarray, by_root: np.ndarray, texts: pa.Array, n_buckets: int) -> pa.Table:
+    """The tokens of a block that follow rarer words, for the tasks that hold these words' restaurants.
+
+    `texts` goes along in the first row.
+    """
+    pairs, pair_of = np.unique(block.before[rarer] * len(block.words) + block.tokens[rarer], return_inverse=True)
+    context, word = pairs // len(block.words), pairs % len(block.words)
+    by_pair = np.argsort(pair_of, kind="stable")
+    text = np.repeat(np.arange(len(block.lengths)), block.lengths)[rarer][by_pair]
+    text_of = 2 * text + ~block.held_out[text]
+    pair_tokens = np.bincount(pair_of, minlength=len(pairs))
+    edges = np.searchsorted(context, block.edges(n_buckets))
+    token_edges = np.concatenate([[0], np.cumsum(pair_tokens)])[edges]
+    out = []
+    for b, (i, j, k, m) in enumerate(zip(edges, edges[1:], token_edges, token_edges[1:])):
+        if i < j or b == 0:
+            own, n = np.unique(context[i:j], return_counts=True)
+            next_words, pair_word = np.unique(word[i:j], return_inverse=True)
+            out.append((b, number, pack_sorted(block.words[own]), pack(n), pack_sorted(block.words[next_words]), pack(by_root[next_words], "<f4"),
+                        pack(pair_word), pack(pair_tokens[i:j]), pack(text_of[k:m])))
+    columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int64(), *[pa.binary()] * 7])]
+    columns.append(pa.array([texts.to_pylist(), *[None] * (len(out) - 1)], TEXTS_TYPE))
+    return pa.table(columns, names=["bucket", "block", "contexts", "context_pairs", "words", "chances", "pair_word", "pair_tokens", "text_of", "texts"])
+
+
+def seat_followers(table: pa.Table, model: Model) -> pa.Table:
+    """Sample the seating of rarer words' restaurants and add up what their customers' tokens give each text."""
+    rows = sorted(table.to_pylist(), key=lambda r: r["block"])
+    pair_word = [unpack(r["pair_word"]) for r in rows]
+    asked = np.concatenate([unpack_sorted(r["contexts"]) for r in rows])
+    known, context_of = np.unique(np.repeat(asked, np.concatenate([unpack(r["context_pairs"]) for r in rows])), return_inverse=True)
+    # Hashes are spread evenly, so their mixture tells pairs of different contexts apart as well.
+    words_after = np.concatenate([unpack_sorted(r["words"])[w] for r, w in zip(rows, pair_word)])
+    mixed = known[context_of] * np.uint64(0x9E3779B97F4A7C15) + words_after
+    pairs, first, pair_of = np.unique(mixed, return_index=True, return_inverse=True)
+    context, chance = context_of[first], np.concatenate([unpack(r["chances"], "<f4")[w] for r, w in zip(rows, pair_word)])[first].astype(float)
+    pair_tokens, text_of = [unpack(r["pair_tokens"]) for r in rows], [unpack(r["text_of"]) for r in rows]
+    token_pair = np.repeat(pair_of, np.concatenate(pair_tokens))
+    counts = np.bincount(token_pair, np.concatenate(text_of) & 1, len(pairs)).astype(np.int64)
+
+    rng = np.random.default_rng(rows[0]["bucket"])
+    in_context = lambda values: np.bincount(context, values, len(known))
+    tables, several = (counts > 0).astype(np.int64), np.flatnonzero(counts > 1)
+    mean = np.zeros(len(pairs))
+    for step in range(model.rounds + model.samples):
+        weight = (model.concentration + model.discount * in_context(tables))[context[several]] * chance[several]
+        tables[several] = reseated(counts[several], model.discount, weight, rng)
+        if step >= model.rounds:
+            mean += tables / model.samples
+    new_table = (model.concentration + model.discount * in_context(mean))[context] * chance
+    score = np.log10((counts - model.discount * mean + new_table) / (model.concentration + in_context(counts)[context]))[token_pair]
+    parts = np.split(score, np.cumsum([len(t) for t in text_of])[:-1])
+    shares = [pack(np.bincount(t >> 1, part), "<f4") for t, part in zip(text_of, parts)]
+    return pa.table([pa.array([r["block"] for r in rows], pa.int64()), pa.array(shares, pa.binary()), pa.array([r["texts"] for r in rows], TEXTS_TYPE)],
+                    names=["block", "shares", "texts"])
+
+
+def add_shares(table: pa.Table, train_tokens: int) -> pa.Table:
+    """The texts of a block with all shares of their scores."""
+    texts = next(t for t in table.column("texts").to_pylist() if t is not None)
+    score = np.array([t["score"] for t in texts])
+    for packed in table.column("shares").to_pylist():
+        share = unpack(packed, "<f4")
+        score[: len(share)] += share
+    rows = pa.Table.from_pylist(texts, pa.schema(list(TEXTS_TYPE.value_type))).drop_columns(["score"])
+    return pa.table({**{c: rows.column(c) for c in ("doc_id", "held_out", "n_tokens", "n_known")},
+                     "train_tokens": pa.array(np.full(len(texts), train_tokens)), "base_score": rows.column("base_score"), "score": score})
 
 
 def most_frequent(counted: DataFrame, most: int) -> DataFrame:
@@ -273,7 +370,7 @@ def score(docs: DataFrame, model: Model = Model()) -> DataFrame:
                 edges = block.edges(n_buckets)
                 word, context = block.pairs // len(contexts), block.pairs % len(contexts)
                 pair_edges = np.searchsorted(word, edges)
-                out = [(b, row["block"], block.words[i:j].tobytes(), pack(block.counts[i:j]), pack(word[k:m] - i), pack(context[k:m]), pack(block.pair_counts[k:m]))
+                out = [(b, row["block"], pack_sorted(block.words[i:j]), pack(block.counts[i:j]), pack(word[k:m] - i), pack(context[k:m]), pack(block.pair_counts[k:m]))
                        for b, (i, j, k, m) in enumerate(zip(edges, edges[1:], pair_edges, pair_edges[1:])) if i < j]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int64(), *[pa.binary()] * 5])],
                                                  names=["bucket", "block", "words", "counts", "pair_word", "pair_context", "pair_counts"])
@@ -284,13 +381,20 @@ def score(docs: DataFrame, model: Model = Model()) -> DataFrame:
     sums = replies.select(F.posexplode("totals").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
     totals = np.array([r.n for r in sums] or [0] * (2 + 2 * model.samples + (model.samples + 1) * len(contexts)), float)
 
+    # Training tokens after rarer words are those that no context of the first kind has.
+    n_followers = totals[0] - totals[2 + 2 * model.samples :][: len(contexts)].sum()
+    n_shares = int(n_followers // FOLLOWERS_PER_BUCKET) + 1
+
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         block = Block(row, contexts)
-        known, base, own = block_scores(block, right.to_pylist(), totals, model, len(contexts))
-        return pa.table({"doc_id": unpack(row["doc_ids"], "<i8"), "held_out": block.held_out, "n_tokens": block.lengths, "n_known": known,
-                         "train_tokens": np.full(len(known), int(totals[0])), "base_score": base, "score": own})
-
-    scored = blocks.drop("frequent").groupBy("block").cogroup(replies.drop("totals").groupBy("block")).applyInArrow(
-        finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        (known, base, own), rarer, by_root = block_scores(block, right.to_pylist(), totals, model, len(contexts))
+        columns = [unpack(row["doc_ids"], "<i8"), block.held_out, block.lengths, known, base, own]
+        texts = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, TEXTS_TYPE.value_type)], fields=list(TEXTS_TYPE.value_type))
+        return followers(block, row["block"], rarer, by_root, texts, n_shares)
+
+    asked = blocks.drop("frequent").groupBy("block").cogroup(replies.drop("totals").groupBy("block")).applyInArrow(finish, FOLLOWERS)
+    shares = asked.groupBy("bucket").applyInArrow(lambda table: seat_followers(table, model), SHARES)
+    scored = shares.groupBy("block").applyInArrow(lambda table: add_shares(table, int(totals[0])),
+                                                  "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.nullif("doc_id", F.lit(2**63 - 1)))

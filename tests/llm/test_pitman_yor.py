@@ -67,10 +67,20 @@ def test_most_frequent_words_leave_out_ties_for_the_last_place(spark):
 
 
 def test_words_beyond_the_contexts_are_predicted_by_the_root(spark, sf0001):
+    """Not by the root alone: their restaurants are seated after it, and predict as well as if seated with it."""
     docs = queries.documents(spark, sf0001)
     cost = lambda contexts: [-r.score for r in pitman_yor.score(docs, pitman_yor.Model(contexts=contexts)).collect() if r.held_out]
     few, all_words = cost(10), cost(10**6)
-    assert len(few) == len(all_words) and sum(all_words) < 0.98 * sum(few)
+    assert len(few) == len(all_words) and sum(few) == pytest.approx(sum(all_words), rel=0.01)
+
+
+def test_a_rare_word_predicts_its_follower(spark):
+    """Made-up texts: "rare" is always followed by "friend", though both are too rare for a place among the contexts."""
+    held = [i for i in range(200) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    rows = [(i, "a b " * 20 + ("rare friend" if i % 20 == 7 else "other thing")) for i in range(200) if zlib.crc32(str(i).encode()) % 10]
+    rows += [(held[0], "rare friend"), (held[1], "friend rare")]
+    got = {r.doc_id: r.score for r in pitman_yor.score(spark.createDataFrame(rows, "doc_id long, text string"), pitman_yor.Model(contexts=2)).collect()}
+    assert got[held[0]] > got[held[1]] + 1
 
 
 def test_probabilities_add_up_to_one(spark):
